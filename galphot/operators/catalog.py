@@ -29,7 +29,7 @@ REQUIRED_COLUMNS = (
 )
 
 
-def merge_catalog_deliveries(deliveries: DataFrame) -> DataFrame:
+def merge_catalog_deliveries(deliveries: DataFrame, partitions: int | None = None) -> DataFrame:
     """Upsert deliveries: one row per gal_id, its latest delivered version.
 
     The latest version is the greatest struct (delivered_at, other columns), so
@@ -37,9 +37,15 @@ def merge_catalog_deliveries(deliveries: DataFrame) -> DataFrame:
     deterministic, and the result does not depend on the order or repetition of
     deliveries. One shuffle on gal_id; ids are unique after the merge, so the
     shuffle has no hot key.
+
+    `partitions` fixes the number of shuffle partitions (hash of gal_id),
+    which adaptive execution leaves as they are: CPU-heavy steps downstream
+    need partitions sized by rows, not by bytes.
     """
     others = [c for c in deliveries.columns if c not in ("gal_id", "delivered_at")]
     latest = F.max(F.struct("delivered_at", *others)).alias("v")
+    if partitions:
+        deliveries = deliveries.repartition(partitions, "gal_id")
     merged = deliveries.groupBy("gal_id").agg(latest)
     return merged.select("gal_id", *[F.col(f"v.{c}").alias(c) for c in others + ["delivered_at"]]).select(
         *deliveries.columns

@@ -255,10 +255,15 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
     ref_lin_sum = float(ref_lin.sum())
     bws = [band_weights(lib.filters[b]) for b in bands]
     kvec = mw_law(LAMBDA, r_v)
+    # Milky Way dust is evaluated once per chunk on the union of band supports.
+    union = np.unique(np.concatenate([bw.idx for bw in bws])) if bws else np.zeros(0, np.int64)
+    pos = [np.searchsorted(union, bw.idx) for bw in bws]
+    k_union = kvec[union]
     nb = len(bands)
     res = ExactTerms(np.full(n, np.nan), np.full(n, np.nan), np.full(n, np.nan),
                      np.full((n, nb), np.nan), np.full((n, nb), np.nan),
                      np.zeros((n, nb)), np.zeros((n, nb)))
+    ln10 = np.log(10.0)
     for s0 in range(0, n, chunk):
         sl = slice(s0, min(n, s0 + chunk))
         zz = z[sl]
@@ -272,17 +277,21 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
         res.fnu_rest[sl] = np.where(bad, np.nan, rest)
         res.fnu_obs[sl] = np.where(bad, np.nan, obs)
         res.uv_obs[sl] = np.where(bad, np.nan, uv)
-        mw = mw_ebv[sl]
-        has_mw = np.isfinite(mw)
-        lines = line_spectra(mu[sl], sigma[sl], lflux[sl])
+        if not bws:
+            continue
+        mw = np.nan_to_num(mw_ebv[sl], nan=0.0)
+        w_union = np.exp((-0.4 * ln10) * mw[:, None] * k_union[None, :])
+        has_lines = np.isfinite(mu[sl]).any()
+        lines = line_spectra(mu[sl], sigma[sl], lflux[sl]) if has_lines else None
         for bi, bw in enumerate(bws):
             if bw.norm_inv == 0:
                 continue
             sz = shift_gather(s_d, zc, bw.idx)
-            w = np.where(has_mw[:, None], 10.0 ** (-0.4 * np.where(has_mw, mw, 0.0)[:, None] * kvec[bw.idx][None, :]), 1.0)
+            w = w_union[:, pos[bi]]
             res.cont[sl, bi] = np.where(bad, np.nan, sz @ bw.coef)
             res.cont_mw[sl, bi] = np.where(bad, np.nan, (sz * w) @ bw.coef)
-            lb = lines[:, bw.idx]
-            res.line[sl, bi] = lb @ bw.coef
-            res.line_mw[sl, bi] = (lb * w) @ bw.coef
+            if lines is not None:
+                lb = lines[:, bw.idx]
+                res.line[sl, bi] = lb @ bw.coef
+                res.line_mw[sl, bi] = (lb * w) @ bw.coef
     return res

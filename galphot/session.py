@@ -17,14 +17,22 @@ def work_dir(spark: SparkSession) -> str:
 
     Stored grids, checkpoints and job outputs without an explicit path go
     below it. It must be visible to every executor (HDFS, S3, a shared mount).
+    Only a local-mode session without the setting gets a fresh temporary
+    folder (its executors share the driver's disk).
     """
     path = spark.sparkContext.getCheckpointDir()
     if not path:
         path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
-        )
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
+            )
+        import tempfile
+
+        path = tempfile.mkdtemp(prefix="galphot-")
+        spark.sparkContext.setCheckpointDir(path)
+        path = spark.sparkContext.getCheckpointDir()
     return path.rstrip("/")
 
 
