@@ -148,3 +148,39 @@ def grid_axis_centres(axes: DataFrame) -> DataFrame:
         (F.row_number().over(wk) - 1).cast("int").alias("position"),
         "value",
     )
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over grid_axes, stating what the queries return.
+
+GRID_AXIS_CENTRES_SQL = """
+WITH p AS (SELECT DISTINCT config, axis, value FROM grid_axes),
+m AS (
+  SELECT config, axis,
+         CASE WHEN axis = 'ext' THEN value
+              ELSE (value + lead(value) OVER (PARTITION BY config, axis ORDER BY value)) / 2 END AS value,
+         axis = 'ext' OR lead(value) OVER (PARTITION BY config, axis ORDER BY value) IS NOT NULL AS keep
+  FROM p
+),
+lists AS (
+  SELECT config, axis, 'edge' AS kind, value FROM p
+  UNION ALL SELECT config, axis, 'centre', value FROM m WHERE keep
+  UNION ALL SELECT DISTINCT config, axis, 'all', value
+            FROM (SELECT config, axis, value FROM p UNION ALL SELECT config, axis, value FROM m WHERE keep AND axis <> 'ext')
+)
+SELECT config, axis, kind,
+       CAST(row_number() OVER (PARTITION BY config, axis, kind ORDER BY value) - 1 AS INT) AS position, value
+FROM lists
+"""
+
+GRID_NODES_SQL = """
+WITH a AS (SELECT DISTINCT config, axis, position, value FROM grid_axes),
+r AS (SELECT config, axis, value,
+             CAST(row_number() OVER (PARTITION BY config, axis ORDER BY value) - 1 AS INT) AS i FROM a)
+SELECT s.config, s.i AS i_sed, e.i AS i_ext, b.i AS i_ebv, z.i AS i_z,
+       s.value AS sed, e.value AS ext, b.value AS ebv, z.value AS z_obs
+FROM r s JOIN r e ON e.config = s.config AND e.axis = 'ext'
+         JOIN r b ON b.config = s.config AND b.axis = 'ebv'
+         JOIN r z ON z.config = s.config AND z.axis = 'z_obs'
+WHERE s.axis = 'sed'
+"""

@@ -87,3 +87,39 @@ def select_bands(config: DataFrame, lines: DataFrame, check: bool = True) -> Dat
         F.max_by("config", F.struct("config_order", "config")).alias("grid_config")
     )
     return listed.select("band", "frame").distinct().join(grid_cfg, "band")
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over band_config and curve_files, stating what the queries return.
+
+_NORM_CONFIG_SQL = (
+    "SELECT regexp_replace(config, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS config, config_order, "
+    "regexp_replace(band, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g') AS band, "
+    "lower(regexp_replace(frame, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS frame, "
+    "lower(regexp_replace(medium, '^[\\s\\p{Z}]+|[\\s\\p{Z}]+$', '', 'g')) AS medium FROM band_config"
+)
+_KNOWN_BANDS_SQL = (
+    "SELECT DISTINCT regexp_replace(file_name, '\\.[^.]*$', '') AS band FROM curve_files WHERE library = 'filters'"
+)
+
+VALIDATE_BAND_CONFIG_SQL = (
+    "WITH n AS (" + _NORM_CONFIG_SQL + "), k AS (" + _KNOWN_BANDS_SQL + "), "
+    "r AS (SELECT n.*, "
+    "count(*) FILTER (WHERE medium = 'air') OVER (PARTITION BY config, band, frame) AS n_air, "
+    "count(*) FILTER (WHERE medium = 'vacuum') OVER (PARTITION BY config, band, frame) AS n_vac, "
+    "count(*) OVER (PARTITION BY config, config_order, band, frame, medium) AS n_same, "
+    "band IN (SELECT band FROM k) AS known FROM n) "
+    "SELECT DISTINCT config, band, frame, problem FROM ("
+    "SELECT config, band, frame, 'unknown_band' AS problem FROM r WHERE NOT known UNION ALL "
+    "SELECT config, band, frame, 'air_and_vacuum' FROM r WHERE n_air > 0 AND n_vac > 0 UNION ALL "
+    "SELECT config, band, frame, 'bad_frame' FROM r WHERE frame NOT IN ('apparent', 'absolute') UNION ALL "
+    "SELECT config, band, frame, 'bad_medium' FROM r WHERE medium NOT IN ('air', 'vacuum') UNION ALL "
+    "SELECT config, band, frame, 'repeated' FROM r WHERE n_same > 1)"
+)
+
+SELECT_BANDS_SQL = (
+    "WITH n AS (" + _NORM_CONFIG_SQL + "), k AS (" + _KNOWN_BANDS_SQL + "), "
+    "l AS (SELECT * FROM n WHERE frame IN ('apparent', 'absolute') AND band IN (SELECT band FROM k)), "
+    "g AS (SELECT band, arg_max(config, (config_order, config)) AS grid_config FROM l GROUP BY band) "
+    "SELECT DISTINCT l.band, l.frame, g.grid_config FROM l JOIN g USING (band)"
+)

@@ -110,17 +110,16 @@ def catalog_duplicate_report(deliveries: DataFrame) -> DataFrame:
     return rep.filter(F.col("n_rows") > 1)
 
 
-# Generation batch b starts at this instant plus (b - 1) days (UTC).
-BATCH_EPOCH = "2026-02-02 00:00:00"
+# Generation batch b starts at 2026-02-02 00:00 UTC plus (b - 1) days; the
+# instant is given in Unix seconds so it does not depend on the session zone.
+BATCH_EPOCH_S = 1769990400
 
 
 def late_delivery_report(deliveries: DataFrame) -> DataFrame:
     """Per generation batch: rows, late rows (a day or more after the batch
     start), the greatest delay in hours, and distinct galaxies."""
-    start = F.to_timestamp(F.lit(BATCH_EPOCH)) + F.make_dt_interval(
-        days=(F.col("batch_id") - 1).cast("int")
-    )
-    delay_s = F.unix_micros("delivered_at") / 1e6 - F.unix_micros(start) / 1e6
+    start_s = F.lit(BATCH_EPOCH_S) + (F.col("batch_id") - 1).cast("long") * 86400
+    delay_s = F.unix_micros("delivered_at") / 1e6 - start_s
     return deliveries.groupBy("batch_id").agg(
         F.count(F.lit(1)).alias("n_rows"),
         F.sum((delay_s >= 86400.0).cast("long")).alias("n_late"),
@@ -143,7 +142,7 @@ def pixel_catalog_summary(current: DataFrame) -> DataFrame:
     per = cat.groupBy("healpix_id").agg(
         F.count(F.lit(1)).alias("n_galaxies"),
         F.count_distinct("halo_id").alias("n_halos"),
-        F.sum((F.col("kind") == "CENTRAL").cast("long")).alias("n_centrals"),
+        F.count_if(F.col("kind") == "CENTRAL").alias("n_centrals"),
         F.avg("z_true").alias("mean_z_true"),
         F.min("abs_mag").alias("brightest_abs_mag"),
     )
@@ -163,3 +162,60 @@ def approx_distinct_per_pixel(deliveries: DataFrame, rsd: float = 0.01) -> DataF
         F.approx_count_distinct("halo_id", rsd).alias("approx_halos"),
         F.approx_count_distinct("gal_id", rsd).alias("approx_galaxies"),
     )
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over the input tables, stating what the queries above return.
+
+_TRIM = r"regexp_replace(kind, '^[\s\p{Z}]+|[\s\p{Z}]+$', '', 'g')"
+
+MERGE_CATALOG_DELIVERIES_SQL = """
+SELECT gal_id, halo_id, healpix_id, kind, sed_1, sed_2, ext_1, ext_2, ebv_1, ebv_2, frac_1,
+       z_obs, z_true, r_mpc, abs_mag, mw_ebv, batch_id, delivered_at
+FROM (SELECT DISTINCT * FROM galaxy_catalog)
+QUALIFY row_number() OVER (PARTITION BY gal_id ORDER BY delivered_at DESC) = 1
+"""
+
+_NAN = "CASE WHEN isnan({c}) THEN NULL ELSE {c} END AS {c}"
+_NORMALISED = (
+    "SELECT gal_id, halo_id, healpix_id, upper(" + _TRIM + ") AS kind, "
+    + ", ".join(_NAN.format(c=c) for c in DOUBLE_COLUMNS)
+    + ", batch_id, delivered_at FROM (" + MERGE_CATALOG_DELIVERIES_SQL + ")"
+)
+
+VALIDATE_CATALOG_SQL = (
+    "SELECT *, CASE WHEN kind IS NULL OR kind NOT IN ('CENTRAL', 'SATELLITE', 'QSO', 'HIGH_Z') "
+    "THEN 'bad_kind' WHEN "
+    + " OR ".join(f"{c} IS NULL" for c in REQUIRED_COLUMNS)
+    + " THEN 'missing_value' END AS reason FROM (" + _NORMALISED + ")"
+)
+
+CATALOG_DUPLICATE_REPORT_SQL = """
+WITH versions AS (
+  SELECT gal_id, count(*) AS n_versions FROM (SELECT DISTINCT * FROM galaxy_catalog) GROUP BY gal_id
+)
+SELECT g.gal_id, count(*) AS n_rows, any_value(v.n_versions) AS n_versions,
+       min(g.delivered_at) AS first_delivered_at, max(g.delivered_at) AS last_delivered_at,
+       count(DISTINCT g.abs_mag) + max(CASE WHEN g.abs_mag IS NULL THEN 1 ELSE 0 END) > 1 AS abs_mag_changed,
+       count(DISTINCT g.z_obs) + max(CASE WHEN g.z_obs IS NULL THEN 1 ELSE 0 END) > 1 AS z_obs_changed
+FROM galaxy_catalog g JOIN versions v USING (gal_id)
+GROUP BY g.gal_id
+HAVING count(*) > 1
+"""
+
+LATE_DELIVERY_REPORT_SQL = """
+SELECT batch_id, count(*) AS n_rows,
+       sum(CASE WHEN epoch(delivered_at) - (1769990400 + (batch_id - 1) * 86400) >= 86400 THEN 1 ELSE 0 END) AS n_late,
+       max(epoch(delivered_at) - (1769990400 + (batch_id - 1) * 86400)) / 3600.0 AS max_delay_hours,
+       count(DISTINCT gal_id) AS n_galaxies
+FROM galaxy_catalog
+GROUP BY batch_id
+"""
+
+PIXEL_CATALOG_SUMMARY_SQL = (
+    "WITH cur AS (" + _NORMALISED + ") "
+    "SELECT healpix_id, count(*) AS n_galaxies, count(DISTINCT halo_id) AS n_halos, "
+    "count(*) FILTER (WHERE kind = 'CENTRAL') AS n_centrals, "
+    "count(*) / (SELECT count(*) FROM cur) AS share, avg(z_true) AS mean_z_true, "
+    "min(abs_mag) AS brightest_abs_mag FROM cur GROUP BY healpix_id"
+)

@@ -220,3 +220,23 @@ def apparent_fluxes(enriched: DataFrame, setup: FluxSetup) -> DataFrame:
 def absolute_fluxes(enriched: DataFrame, setup: FluxSetup) -> DataFrame:
     """(gal_id, band, flux) for every absolute band, from the flux step."""
     return stack(enriched, ["gal_id"], {b: f"{b}_abs" for b in setup.abs_bands}, "flux")
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over galaxy_catalog.
+
+FLUX_SCALE_SQL = """
+WITH cur AS (
+  SELECT gal_id,
+         CASE WHEN isnan(abs_mag) THEN NULL ELSE abs_mag END AS m,
+         CASE WHEN isnan(r_mpc) THEN NULL ELSE r_mpc END AS r,
+         CASE WHEN isnan(z_true) THEN NULL ELSE z_true END AS z
+  FROM (SELECT DISTINCT * FROM galaxy_catalog)
+  QUALIFY row_number() OVER (PARTITION BY gal_id ORDER BY delivered_at DESC) = 1
+)
+SELECT gal_id,
+       CASE WHEN r * (1 + z) > 0
+            THEN pow(10, -0.4 * (20.44e0 + m + 5 * (log10(greatest(r * (1 + z), 1e-300) * 1e6) - 1))) END AS scale,
+       pow(10, -0.4 * (20.44e0 + m)) AS scale_abs
+FROM cur
+"""

@@ -96,3 +96,33 @@ def line_arrays(widths: DataFrame) -> DataFrame:
     return w.groupBy("gal_id").agg(
         F.array_sort(F.collect_list(F.struct("mu", "sigma_a", "line_flux"))).alias("lines")
     )
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over galaxy_catalog and emission_lines.
+
+LINE_WIDTHS_SQL = """
+WITH cur AS (
+  SELECT gal_id,
+         CASE WHEN isnan(z_obs) THEN NULL ELSE z_obs END AS z,
+         CASE WHEN isnan(abs_mag) THEN NULL ELSE abs_mag END AS m
+  FROM (SELECT DISTINCT * FROM galaxy_catalog)
+  QUALIFY row_number() OVER (PARTITION BY gal_id ORDER BY delivered_at DESC) = 1
+),
+l AS (
+  UNPIVOT (SELECT DISTINCT * FROM emission_lines)
+  ON el_1216, el_3727, el_4861, el_4959, el_5007, el_6563, el_6584
+  INTO NAME col VALUE line_flux
+),
+w AS (
+  SELECT l.gal_id, CAST(substr(col, 4) AS DOUBLE) AS rest_wavelength, l.line_flux, cur.z, cur.m,
+         CASE WHEN cur.z IS NOT NULL AND cur.m IS NOT NULL
+              THEN greatest(pow(10, (-0.10 + 0.01 * cur.z) * (cur.m - 3) - 0.05 * cur.z), 50.0) END AS sigma_kms
+  FROM l JOIN cur USING (gal_id)
+  WHERE l.line_flux IS NOT NULL
+)
+SELECT gal_id, rest_wavelength, line_flux, sigma_kms,
+       rest_wavelength * (1 + z) AS mu,
+       rest_wavelength * (1 + z) * sigma_kms / 299792.458 AS sigma_a
+FROM w
+"""

@@ -230,3 +230,59 @@ def curve_library_summary(lines: DataFrame) -> DataFrame:
         "min_wavelength", "max_wavelength",
         F.coalesce("in_order", F.lit(True)).alias("in_order"),
     )
+
+
+# ----------------------------------------------------------------- oracles
+# DuckDB SQL over the curve_files table, stating what the parsers return.
+
+_NUM_SQL = r"[+-]?(?:[0-9]+(?:\.[0-9]*)?|\.[0-9]+)(?:[eE][+-]?[0-9]+)?"
+PARSED_LINES_SQL = (
+    "WITH b AS (SELECT library, file_name, line_no, line, "
+    "regexp_replace(regexp_replace(line, '#.*$', '', 's'), '^\\s+|\\s+$', '', 'g') AS body FROM curve_files), "
+    "m AS (SELECT *, regexp_matches(body, '^(" + _NUM_SQL + ")\\s*,\\s*(" + _NUM_SQL + ")$') AS ok FROM b), "
+    "v AS (SELECT *, CASE WHEN ok THEN TRY_CAST(regexp_extract(body, '^(" + _NUM_SQL + ")', 1) AS DOUBLE) END AS w, "
+    "CASE WHEN ok THEN TRY_CAST(regexp_extract(body, '(" + _NUM_SQL + ")$', 1) AS DOUBLE) END AS x FROM m) "
+    "SELECT library, file_name, line_no, line, "
+    "CASE WHEN body = '' THEN 'skipped' WHEN ok AND isfinite(w) AND isfinite(x) THEN 'sample' ELSE 'malformed' END AS status, "
+    "CASE WHEN ok AND isfinite(w) AND isfinite(x) THEN w END AS wavelength, "
+    "CASE WHEN ok AND isfinite(w) AND isfinite(x) THEN x END AS value FROM v"
+)
+
+CURVE_SAMPLES_SQL = (
+    "WITH p AS (" + PARSED_LINES_SQL + "), "
+    "s AS (SELECT DISTINCT library, file_name, wavelength, value FROM p WHERE status = 'sample') "
+    "SELECT *, count(*) OVER (PARTITION BY library, file_name, wavelength) > 1 AS dup_at_wl FROM s"
+)
+
+READ_CURVE_SQL = (
+    "WITH s AS (" + CURVE_SAMPLES_SQL + ") SELECT wavelength, value FROM s "
+    "WHERE library = 'filters' AND file_name = 'ref_r01.csv' AND NOT (SELECT bool_or(dup_at_wl) FROM s "
+    "WHERE library = 'filters' AND file_name = 'ref_r01.csv')"
+)
+
+READ_NAMED_LIBRARY_SQL = (
+    "WITH s AS (" + CURVE_SAMPLES_SQL + "), bad AS (SELECT library, file_name FROM s GROUP BY ALL "
+    "HAVING bool_or(dup_at_wl)) SELECT regexp_replace(file_name, '\\.[^.]*$', '') AS band, wavelength, value "
+    "FROM s WHERE library = 'filters' AND (library, file_name) NOT IN (SELECT (library, file_name) FROM bad)"
+)
+
+READ_NUMBERED_LIBRARY_SQL = (
+    "WITH s AS (" + CURVE_SAMPLES_SQL + "), bad AS (SELECT library, file_name FROM s GROUP BY ALL "
+    "HAVING bool_or(dup_at_wl)), ids AS (SELECT file_name, CAST(row_number() OVER (ORDER BY file_name) - 1 AS INT) "
+    "AS curve_id FROM (SELECT DISTINCT file_name FROM curve_files WHERE library = 'galaxy_seds')) "
+    "SELECT ids.curve_id, s.file_name, s.wavelength, s.value FROM s JOIN ids USING (file_name) "
+    "WHERE s.library = 'galaxy_seds' AND (s.library, s.file_name) NOT IN (SELECT (library, file_name) FROM bad)"
+)
+
+CURVE_LIBRARY_SUMMARY_SQL = (
+    "WITH p AS (" + PARSED_LINES_SQL + "), "
+    "o AS (SELECT *, CASE WHEN wavelength < lag(wavelength) OVER (PARTITION BY library, file_name ORDER BY line_no) "
+    "THEN 1 ELSE 0 END AS dec FROM p WHERE status = 'sample') "
+    "SELECT p.library, p.file_name, count(*) AS n_lines, "
+    "count(*) FILTER (WHERE status = 'skipped') AS n_skipped, "
+    "count(*) FILTER (WHERE status = 'malformed') AS n_malformed, "
+    "(SELECT count(*) FROM (SELECT DISTINCT wavelength, value FROM o WHERE o.library = p.library AND o.file_name = p.file_name)) AS n_samples, "
+    "min(wavelength) AS min_wavelength, max(wavelength) AS max_wavelength, "
+    "coalesce((SELECT max(dec) = 0 FROM o WHERE o.library = p.library AND o.file_name = p.file_name), true) AS in_order "
+    "FROM p GROUP BY p.library, p.file_name"
+)
