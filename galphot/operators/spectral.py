@@ -135,6 +135,43 @@ def shift_kernel(bw: BandWeights, zs: np.ndarray) -> tuple[int, np.ndarray]:
     return j0, k.reshape(j1 - j0, nz)
 
 
+# z values per block of a shift kernel: each block's matrix spans only the
+# source samples its own redshifts need, not those of the whole z axis.
+Z_BLOCK = 16
+_KERNELS: dict[tuple, list] = {}
+_MAX_CACHED_KERNELS = 512
+
+
+def shift_kernel_blocks(trans: np.ndarray, zs: np.ndarray, block: int = Z_BLOCK) -> list[tuple[slice, int, np.ndarray]]:
+    """`shift_kernel` over consecutive blocks of `zs`: [(z slice, j0, K)].
+
+    Kept per Python worker (keyed by the filter curve and the z values), so
+    tasks that reuse a worker do not rebuild them.
+    """
+    key = (hash(trans.tobytes()), hash(zs.tobytes()), block)
+    hit = _KERNELS.get(key)
+    if hit is not None:
+        return hit
+    bw = band_weights(trans)
+    out = []
+    for z0 in range(0, len(zs), block):
+        zb = zs[z0:z0 + block]
+        j0, k = shift_kernel(bw, zb)
+        out.append((slice(z0, z0 + len(zb)), j0, k))
+    if len(_KERNELS) >= _MAX_CACHED_KERNELS:
+        _KERNELS.clear()
+    _KERNELS[key] = out
+    return out
+
+
+def apply_shift(s: np.ndarray, blocks: list[tuple[slice, int, np.ndarray]], n_z: int) -> np.ndarray:
+    """<S_z>_T for every row of `s` and every z: [rows, n_z]."""
+    out = np.empty((s.shape[0], n_z))
+    for zsl, j0, k in blocks:
+        out[:, zsl] = s[:, j0:j0 + k.shape[0]] @ k
+    return out
+
+
 def grid_node_fluxes(lib: CurveArrays, ref: str, bands: list[str], sed: np.ndarray, ext: np.ndarray,
                      ebv: np.ndarray, zs: np.ndarray, anchor: float, chunk: int = 128) -> np.ndarray:
     """Reference-galaxy flux at grid nodes: anchor * <S_z>_T / <S_d>_R.
@@ -143,28 +180,30 @@ def grid_node_fluxes(lib: CurveArrays, ref: str, bands: list[str], sed: np.ndarr
     [n_bands, n_rows, n_z] with NaN where the flux is undefined (filter off the
     grid, <S_d>_R <= 0, <S_z>_R <= 0, or an undefined sample in S_d).
     """
+    zs = np.ascontiguousarray(zs, dtype=np.float64)
+    n_z = len(zs)
     ref_w = band_weights(lib.filters[ref])
-    ref_j0, ref_k = shift_kernel(ref_w, zs)
+    ref_k = shift_kernel_blocks(lib.filters[ref], zs)
     kernels = []
     for b in bands:
         bw = band_weights(lib.filters[b])
-        kernels.append((bw, shift_kernel(bw, zs)))
-    out = np.empty((len(bands), len(sed), len(zs)))
+        kernels.append((bw, shift_kernel_blocks(lib.filters[b], zs) if bw.norm_inv != 0 else None))
+    out = np.empty((len(bands), len(sed), n_z))
     for s0 in range(0, len(sed), chunk):
         sl = slice(s0, s0 + chunk)
         s_d = dusty_spectra(lib, sed[sl], ext[sl], ebv[sl])
         bad = np.isnan(s_d).any(axis=1)
         s_d = np.nan_to_num(s_d, nan=0.0, posinf=0.0, neginf=0.0)
         rest = s_d[:, ref_w.idx] @ ref_w.coef if len(ref_w.idx) else np.zeros(len(s_d))
-        obs_ref = s_d[:, ref_j0:ref_j0 + ref_k.shape[0]] @ ref_k
+        obs_ref = apply_shift(s_d, ref_k, n_z)
         ok = (~bad)[:, None] & (rest > 0)[:, None] & (obs_ref > 0)
         with np.errstate(divide="ignore", invalid="ignore"):
             scale = anchor / rest
-        for bi, (bw, (j0, k)) in enumerate(kernels):
-            if bw.norm_inv == 0:
+        for bi, (bw, blocks) in enumerate(kernels):
+            if blocks is None:
                 out[bi, sl, :] = np.nan
                 continue
-            f = (s_d[:, j0:j0 + k.shape[0]] @ k) * scale[:, None]
+            f = apply_shift(s_d, blocks, n_z) * scale[:, None]
             out[bi, sl, :] = np.where(ok, f, np.nan)
     return out
 
