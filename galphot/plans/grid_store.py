@@ -104,7 +104,7 @@ class GridStore:
         return out
 
     def build(self, curves: DataFrame, grid_config: dict[str, str], axes: dict[str, GridAxes],
-              group_size: int = 8) -> dict[str, str]:
+              group_size: int = 32) -> dict[str, str]:
         """Build every band not stored under its current fingerprint.
 
         Returns band -> fingerprint for all bands of `grid_config`.
