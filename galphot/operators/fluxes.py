@@ -20,6 +20,10 @@ from galphot.operators.axes import GridAxes
 from galphot.operators.grid import mixed_lookup_udf
 from galphot.operators.resample import expand_list, filter_weights, resample
 
+# Most redshift nodes of the IGM table that are packed and broadcast to the
+# flux step (one row per node holds every band's factor).
+MAX_IGM_Z_NODES = 100_000
+
 COORDS = ("sed_1", "ext_1", "ebv_1", "sed_2", "ext_2", "ebv_2", "frac_1")
 
 
@@ -85,6 +89,9 @@ class IgmTable:
 def igm_table(band_table: DataFrame, bands: list[str]) -> IgmTable:
     """Pack the IGM band table by z node (a table of a few hundred rows)."""
     bands = sorted(bands)
+    n_z = band_table.select("z").distinct().count()
+    if n_z > MAX_IGM_Z_NODES:
+        raise ValueError(f"IGM table has {n_z} redshifts; at most {MAX_IGM_Z_NODES} are broadcast")
     z_nodes = tuple(sorted(r["z"] for r in band_table.select("z").distinct().collect()))
     pos = {b: i for i, b in enumerate(bands)}
     w = Window.orderBy("z")
