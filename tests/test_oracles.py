@@ -20,7 +20,10 @@ def test_query_matches_oracle(spark, sf001, name):
 
 
 @pytest.mark.parametrize("name", ["merge_catalog_deliveries", "validate_catalog", "catalog_duplicate_report",
-                                  "pixel_catalog_summary", "flux_scale", "line_widths"])
+                                  "pixel_catalog_summary", "flux_scale", "line_widths", "late_delivery_report",
+                                  "read_curve", "read_numbered_library", "read_named_library",
+                                  "curve_library_summary", "validate_band_config", "select_bands",
+                                  "grid_axis_centres"])
 def test_query_matches_oracle_on_odd_rows(spark, odd, name):
     actual = getattr(queries, name)(spark, odd).toPandas()
     expected = duckdb_result(odd, ORACLE_SQL[name])
