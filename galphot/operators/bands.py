@@ -66,7 +66,7 @@ def check_band_config(config: DataFrame, lines: DataFrame) -> None:
     bad = (
         validate_band_config(config, lines)
         .filter(F.col("problem") == "air_and_vacuum")
-        .limit(5)
+        .orderBy("config", "band", "frame")
         .collect()
     )
     if bad:

@@ -154,41 +154,15 @@ def pixel_catalog_summary(current: DataFrame) -> DataFrame:
     )
 
 
-# Below this many distinct values a sketch's register collisions can cost
-# more than a few percent (one collision among 8 ids is 12%), so such pixels
-# are counted exactly.
-EXACT_BELOW = 2_000
-
-
-def approx_distinct_per_pixel(deliveries: DataFrame, rsd: float = 0.01, exact_below: int = EXACT_BELOW) -> DataFrame:
+def approx_distinct_per_pixel(deliveries: DataFrame, log2_buckets: int = 14) -> DataFrame:
     """Per sky pixel over all deliveries: exact rows and distinct halos and
-    galaxies, each within a few percent.
+    galaxies, each within a few percent. The sketches merge, so a dense pixel
+    is combined within tasks first; small counts are exact in them."""
+    def distinct(c: str):
+        return F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(c, log2_buckets)), F.lit(0)).cast("bigint")
 
-    HyperLogLog++ sketches (mergeable, so a dense pixel is combined map-side)
-    estimate every pixel. Pixels the sketch puts under `exact_below` are then
-    counted exactly: their rows are picked by a semi-join on the pixel list
-    (bounded by the pixelisation, so broadcast) and de-duplicated on
-    (pixel, id), which spreads them over tasks whatever the pixel sizes.
-    """
-    est = deliveries.groupBy("healpix_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.approx_count_distinct("halo_id", rsd).alias("approx_halos"),
-        F.approx_count_distinct("gal_id", rsd).alias("approx_galaxies"),
-    )
-    small = est.filter(
-        (F.col("approx_halos") < exact_below) | (F.col("approx_galaxies") < exact_below)
-    ).select("healpix_id")
-    rows = deliveries.join(F.broadcast(small), "healpix_id", "left_semi")
-    exact = rows.groupBy("healpix_id").agg(
-        F.count_distinct("halo_id").alias("_halos"),
-        F.count_distinct("gal_id").alias("_galaxies"),
-    )
-    return est.join(exact, "healpix_id", "left").select(
-        "healpix_id",
-        "n_rows",
-        F.coalesce("_halos", "approx_halos").alias("approx_halos"),
-        F.coalesce("_galaxies", "approx_galaxies").alias("approx_galaxies"),
-    )
+    return deliveries.groupBy("healpix_id").agg(
+        F.count(F.lit(1)).alias("n_rows"), distinct("halo_id").alias("approx_halos"), distinct("gal_id").alias("approx_galaxies"))
 
 
 # ----------------------------------------------------------------- oracles

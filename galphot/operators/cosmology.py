@@ -2,11 +2,9 @@
 
 D_C(z) = (c/H0) * integral_0^z dz' / E(z'), E(z) = sqrt(Om (1+z)^3 + 1 - Om).
 
-A knot table holds D_C at z_k = k * dz (Gauss-Legendre on every step, a
-running sum over the knots); each galaxy joins its knot by `floor(z / dz)` (a
-broadcast equi-join: the table has a few thousand rows whatever the catalogue
-size) and integrates the remaining partial step with the same rule. Inversion
-(distance to redshift) uses Newton steps from a bracketing knot.
+Distances are one Gauss-Legendre sum per galaxy, exact at any redshift.
+Inversion (distance to redshift) starts from a table of D_C at z_k = k * dz (a
+few thousand rows whatever the catalogue size) and takes Newton steps.
 """
 
 from __future__ import annotations
@@ -18,10 +16,8 @@ from pyspark.sql import functions as F
 from galphot.constants import C_KM_S, H0, OMEGA_M
 from galphot.functions.columns import nan_to_null
 
-# Knot spacing and range of the distance table.
+# Knot spacing of the inversion's distance table.
 KNOT_DZ = 0.01
-KNOT_Z_MIN = -0.9
-KNOT_Z_MAX = 30.0
 # 8-point Gauss-Legendre nodes and weights on [-1, 1].
 _GL_X, _GL_W = np.polynomial.legendre.leggauss(8)
 
@@ -43,8 +39,7 @@ def gl_integral(a: Column, b: Column, omega_m: float = OMEGA_M) -> Column:
     return half * total
 
 
-def knot_table(spark: SparkSession, omega_m: float = OMEGA_M, dz: float = KNOT_DZ,
-               z_min: float = KNOT_Z_MIN, z_max: float = KNOT_Z_MAX) -> DataFrame:
+def knot_table(spark: SparkSession, omega_m: float, dz: float, z_min: float, z_max: float) -> DataFrame:
     """(k, z_k, d_k): D_C / (c/H0) at z_k = k dz, signed (negative below 0).
 
     A few thousand rows; the running sum is one ordered window over them.
@@ -60,23 +55,34 @@ def knot_table(spark: SparkSession, omega_m: float = OMEGA_M, dz: float = KNOT_D
     return cum.select("k", "z_k", (F.col("_c") - c0).alias("d_k"))
 
 
-def with_comoving_distance(df: DataFrame, z: Column, out: str, h0: float = H0, omega_m: float = OMEGA_M,
-                           dz: float = KNOT_DZ) -> DataFrame:
-    """Add D_C(z) in Mpc as column `out` (NULL when z is NULL or off the table)."""
-    spark = df.sparkSession
-    knots = knot_table(spark, omega_m, dz)
-    j = df.withColumn("_dc_k", F.floor(z / dz).cast("int")).join(
-        F.broadcast(knots.withColumnRenamed("k", "_dc_k")), "_dc_k", "left"
-    )
-    d = (F.col("d_k") + gl_integral(F.col("z_k"), z, omega_m)) * (C_KM_S / h0)
-    return j.withColumn(out, d).drop("_dc_k", "z_k", "d_k")
+# 24-point rule for the whole range of a smooth integrand.
+_FULL_X, _FULL_W = np.polynomial.legendre.leggauss(24)
+
+
+def comoving_distance(z: Column, h0: float = H0, omega_m: float = OMEGA_M) -> Column:
+    """D_C(z) in Mpc for any z > -1, NULL elsewhere.
+
+    With u = (1 + z)^(-1/2) the integral from 0 to z is 2 du / sqrt(Om + (1 - Om) u^6)
+    from u to 1, smooth for every z >= 0; below 0 it is smooth in 1 + z itself.
+    """
+    rest = 1.0 - omega_m
+    nodes = [((1.0 - float(x)) / 2.0, float(w)) for x, w in zip(_FULL_X, _FULL_W)]
+    width = 1.0 - F.pow(1.0 + z, -0.5)
+    above = width * sum(w / F.sqrt(omega_m + rest * F.pow(1.0 - width * c, 6)) for c, w in nodes)
+    below = z / 2.0 * sum(w / F.sqrt(omega_m * F.pow(1.0 + z * c, 3) + rest) for c, w in nodes)
+    return F.when(z >= 0, above).when(z > -1, below) * (C_KM_S / h0)
+
+
+def with_comoving_distance(df: DataFrame, z: Column, out: str, h0: float = H0, omega_m: float = OMEGA_M) -> DataFrame:
+    """Add D_C(z) in Mpc as column `out`."""
+    return df.withColumn(out, comoving_distance(z, h0, omega_m))
 
 
-def luminosity_distance(current: DataFrame) -> DataFrame:
+def luminosity_distance(current: DataFrame, h0: float = H0, omega_m: float = OMEGA_M) -> DataFrame:
     """(gal_id, z_true, d_l_mpc, dm): D_L = (1 + z) D_C(z); DM = 5 (log10(D_L/pc) - 1),
     NULL when D_L <= 0."""
     z = nan_to_null("z_true")
-    df = with_comoving_distance(current.select("gal_id", z.alias("z_true")), F.col("z_true"), "_dc")
+    df = with_comoving_distance(current.select("gal_id", z.alias("z_true")), F.col("z_true"), "_dc", h0, omega_m)
     dl = (1.0 + F.col("z_true")) * F.col("_dc")
     return df.select(
         "gal_id", "z_true", dl.alias("d_l_mpc"),
@@ -84,9 +90,9 @@ def luminosity_distance(current: DataFrame) -> DataFrame:
     )
 
 
-def distance_modulus_column(df: DataFrame, z: Column, out: str = "dm") -> DataFrame:
+def distance_modulus_column(df: DataFrame, z: Column, out: str = "dm", h0: float = H0, omega_m: float = OMEGA_M) -> DataFrame:
     """Add the distance modulus at redshift z."""
-    d = with_comoving_distance(df, z, "_dc")
+    d = with_comoving_distance(df, z, "_dc", h0, omega_m)
     dl = (1.0 + z) * F.col("_dc")
     return d.withColumn(out, F.when(dl > 0, 5.0 * (F.log10(dl * 1e6) - 1.0))).drop("_dc")
 

@@ -130,7 +130,7 @@ def with_igm(df: DataFrame, z_true: Column, table: IgmTable, prefix: str = "_igm
     """Add one IGM factor column per band at z_true, linear in z and constant
     beyond the ends of the table (broadcast join on the z cell)."""
     k, t = axis_cell(z_true, table.z_nodes)
-    t = F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0))
+    t = F.when(z_true.isNotNull(), F.least(F.greatest(t, F.lit(0.0)), F.lit(1.0)))
     j = df.withColumn("_igm_k", k).withColumn("_igm_t", t).join(
         F.broadcast(table.pairs.withColumnRenamed("k", "_igm_k")), "_igm_k", "left"
     )

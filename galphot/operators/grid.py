@@ -196,7 +196,7 @@ def multilinear(dense: np.ndarray, axes: list[np.ndarray], coords: list[np.ndarr
         w = np.ones(n)
         for d in range(4):
             w = w * (ts[d] if bits[d] else (1.0 - ts[d]))
-        vals = dense[ks[0] + bits[0], ks[1] + bits[1], ks[2] + bits[2], ks[3] + bits[3]]
+        vals = dense[tuple(np.minimum(k + bit, size - 1) for k, bit, size in zip(ks, bits, dense.shape))]
         out += w[:, None] * vals
     return out
 

@@ -186,8 +186,9 @@ def grid_node_fluxes(lib: CurveArrays, ref: str, bands: list[str], sed: np.ndarr
     ref_k = shift_kernel_blocks(lib.filters[ref], zs)
     kernels = []
     for b in bands:
-        bw = band_weights(lib.filters[b])
-        kernels.append((bw, shift_kernel_blocks(lib.filters[b], zs) if bw.norm_inv != 0 else None))
+        curve = lib.filters.get(b)  # None: the filter's file was rejected, so its fluxes are undefined
+        bw = None if curve is None else band_weights(curve)
+        kernels.append((bw, shift_kernel_blocks(curve, zs) if bw is not None and bw.norm_inv != 0 else None))
     out = np.empty((len(bands), len(sed), n_z))
     for s0 in range(0, len(sed), chunk):
         sl = slice(s0, s0 + chunk)
@@ -292,7 +293,8 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
     ref_w = band_weights(lib.filters[ref])
     ref_lin = TRAPZ[ref_w.idx] * lib.filters[ref][ref_w.idx] * LAMBDA[ref_w.idx]
     ref_lin_sum = float(ref_lin.sum())
-    bws = [band_weights(lib.filters[b]) for b in bands]
+    none = np.zeros(GRID_N)  # a rejected filter lets nothing through
+    bws = [band_weights(lib.filters.get(b, none)) for b in bands]
     kvec = mw_law(LAMBDA, r_v)
     # Milky Way dust is evaluated once per chunk on the union of band supports.
     union = np.unique(np.concatenate([bw.idx for bw in bws])) if bws else np.zeros(0, np.int64)
@@ -324,6 +326,7 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
         lines = line_spectra(mu[sl], sigma[sl], lflux[sl]) if has_lines else None
         for bi, bw in enumerate(bws):
             if bw.norm_inv == 0:
+                res.line[sl, bi] = res.line_mw[sl, bi] = np.nan
                 continue
             sz = shift_gather(s_d, zc, bw.idx)
             w = w_union[:, pos[bi]]

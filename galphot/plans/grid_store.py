@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from galphot.constants import ANCHOR_FLUX, GRID_N, GRID_START, GRID_STEP, LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
 from galphot.operators.axes import GridAxes, collect_axes
 from galphot.operators.grid import broadcast_library, build_grid
-from galphot.session import list_dir, read_marker, work_dir, write_marker
+from galphot.session import list_dir, work_dir, write_marker
 
 COMMIT_DIR = "_committed"
 
@@ -123,6 +123,7 @@ class GridStore:
                     fp_col = F.create_map(*[x for b in group for x in (F.lit(b), F.lit(fps[b]))])
                     (
                         df.withColumn("fingerprint", fp_col[F.col("band")])
+                        .repartition("band", F.floor(F.col("i_sed") / 4))
                         .write.mode("overwrite")
                         .option("partitionOverwriteMode", "dynamic")
                         .partitionBy("band", "fingerprint")
@@ -175,7 +176,3 @@ def grid_store_report(spark: SparkSession, curves: DataFrame, selected: DataFram
     return spark.createDataFrame(
         rows, "band string, grid_config string, fingerprint string, status string, n_nodes bigint"
     )
-
-
-def marker_fingerprint(spark: SparkSession, store: GridStore, band: str, fp: str) -> str | None:
-    return read_marker(spark, store.marker(band, fp))

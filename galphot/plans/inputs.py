@@ -5,15 +5,22 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from galphot.operators.bands import select_bands
 from galphot.operators.fluxes import FluxSetup, igm_band_table, igm_table
 from galphot.plans.grid_store import GridStore, ensure_grids
-from galphot.session import read_table
+from galphot.session import path_exists, read_table, table_path, table_state
 from galphot.sources.curves import check_required_curves, load_curve_libraries
 
 
+TABLES = ("galaxy_catalog", "curve_files", "band_config", "grid_axes", "igm_transmission", "emission_lines")
+
+
+def signature(spark: SparkSession, data_dir: str) -> str:
+    """Changes with any input table: by path, length and time of change."""
+    return "|".join(table_state(spark, table_path(data_dir, t)) for t in TABLES)
+
+
 @dataclass
 class Inputs:
     """DataFrames of the input tables."""
@@ -25,14 +32,13 @@ class Inputs:
     grid_axes: DataFrame
     igm: DataFrame | None = None  # igm_transmission
     emission_lines: DataFrame | None = None
+    signature: str = ""  # of the tables' files
 
     @classmethod
     def from_dir(cls, spark: SparkSession, data_dir: str) -> "Inputs":
         def opt(name):
-            try:
-                return read_table(spark, data_dir, name)
-            except Exception:
-                return None
+            """None where the table does not exist; any other trouble is raised."""
+            return read_table(spark, data_dir, name) if path_exists(spark, table_path(data_dir, name)) else None
 
         return cls(
             spark,
@@ -42,6 +48,7 @@ class Inputs:
             read_table(spark, data_dir, "grid_axes"),
             opt("igm_transmission"),
             opt("emission_lines"),
+            signature(spark, data_dir),
         )
 
     _curves: DataFrame | None = None
@@ -67,10 +74,3 @@ def prepare_flux_setup(inputs: Inputs, store: GridStore | None = None, with_igm:
     if with_igm and inputs.igm is not None and app:
         igm = igm_table(igm_band_table(inputs.igm, curves, app).cache(), app)
     return FluxSetup(app, absl, grid_config, axes, paths, igm)
-
-
-def selected_bands(inputs: Inputs, frame: str | None = None) -> list[str]:
-    sel = select_bands(inputs.band_config, inputs.curve_lines)
-    if frame:
-        sel = sel.filter(F.col("frame") == frame)
-    return sorted({r["band"] for r in sel.select("band").collect()})

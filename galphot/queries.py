@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galphot.constants import LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
+from galphot.constants import LIB_FILTERS, LIB_TEMPLATES, REF_BAND
 from galphot.operators import axes as AX
 from galphot.operators import bands as BD
 from galphot.operators import catalog as CT
@@ -31,7 +31,7 @@ from galphot.operators.gridtools import (
 )
 from galphot.plans import jobs
 from galphot.plans.grid_store import GridStore, grid_store_report
-from galphot.plans.inputs import Inputs, prepare_flux_setup
+from galphot.plans.inputs import Inputs, prepare_flux_setup, signature
 from galphot.session import work_dir
 from galphot.sources import curves as CV
 
@@ -67,39 +67,35 @@ class Context:
             self.cache[key] = sorted({r["band"] for r in sel.select("band").collect()})
         return self.cache[key]
 
-    def partitions(self, rows_per_task: int) -> int:
-        """Tasks for a CPU-heavy step: one per `rows_per_task` delivered rows
-        (a Parquet count, answered from file footers), at least one per core."""
-        if "n_rows" not in self.cache:
-            self.cache["n_rows"] = self.inputs.deliveries.count()
-        spark = self.inputs.spark
-        return max(spark.sparkContext.defaultParallelism, -(-self.cache["n_rows"] // rows_per_task))
+    def partitions(self, tasks_per_core: int) -> int:
+        """Tasks for a CPU-heavy step: a few per core, whatever the number of rows."""
+        return self.inputs.spark.sparkContext.defaultParallelism * tasks_per_core
 
-    def current(self, rows_per_task: int | None = None) -> DataFrame:
-        n = self.partitions(rows_per_task) if rows_per_task else None
+    def current(self, tasks_per_core: int | None = None) -> DataFrame:
+        n = self.partitions(tasks_per_core) if tasks_per_core else None
         return CT.merge_catalog_deliveries(self.inputs.deliveries, n)
 
-    def validated(self, rows_per_task: int | None = None) -> DataFrame:
-        return CT.validate_catalog(self.current(rows_per_task))
+    def validated(self, tasks_per_core: int | None = None) -> DataFrame:
+        return CT.validate_catalog(self.current(tasks_per_core))
 
-    def clean(self, rows_per_task: int | None = None) -> DataFrame:
-        return CT.clean_catalog(self.validated(rows_per_task))
+    def clean(self, tasks_per_core: int | None = None) -> DataFrame:
+        return CT.clean_catalog(self.validated(tasks_per_core))
 
     def enriched(self) -> DataFrame:
         """Clean catalogue with the flux step (lazy, not written)."""
-        return FX.add_fluxes(self.clean(LOOKUP_ROWS_PER_TASK), self.setup())
+        return FX.add_fluxes(self.clean(LOOKUP_TASKS_PER_CORE), self.setup())
 
     def flux_columns(self) -> list[str]:
         s = self.setup()
         return s.app_bands + [f"{b}_abs" for b in s.abs_bands]
 
     def exact_terms(self) -> DataFrame:
-        return EX.with_exact_terms(self.clean(EXACT_ROWS_PER_TASK), self.inputs.emission_lines,
+        return EX.with_exact_terms(self.clean(EXACT_TASKS_PER_CORE), self.inputs.emission_lines,
                                    self.library(), self.bands())
 
     def exact_reference_terms(self) -> DataFrame:
         """Exact-route terms without bands (reference-band integrals only)."""
-        return EX.with_exact_terms(self.clean(EXACT_ROWS_PER_TASK), None, self.library(), [])
+        return EX.with_exact_terms(self.clean(EXACT_TASKS_PER_CORE), None, self.library(), [])
 
     def out_dir(self, name: str) -> str:
         key = hashlib.sha256(self.cache["data_dir"].encode()).hexdigest()[:16]
@@ -107,15 +103,15 @@ class Context:
 
 
 _CONTEXTS: dict[tuple[str, str], Context] = {}
-# Rows per task for the vectorised steps: the exact route spends milliseconds
-# per galaxy, a grid lookup microseconds.
-EXACT_ROWS_PER_TASK = 2_000
-LOOKUP_ROWS_PER_TASK = 50_000
+# The exact route spends milliseconds per galaxy, so its tasks are more and shorter.
+EXACT_TASKS_PER_CORE = 6
+LOOKUP_TASKS_PER_CORE = 2
 
 
 def context(spark: SparkSession, data_dir: str) -> Context:
+    """The prepared inputs of a folder, anew once any of its tables has changed."""
     key = (spark.sparkContext.applicationId, data_dir)
-    if key not in _CONTEXTS:
+    if key not in _CONTEXTS or _CONTEXTS[key].inputs.signature != signature(spark, data_dir):
         ctx = Context(Inputs.from_dir(spark, data_dir))
         ctx.cache["data_dir"] = data_dir
         _CONTEXTS[key] = ctx
@@ -292,7 +288,9 @@ def igm_band_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def igm_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return FX.igm_lookup(ctx.current(), ctx.setup().igm)
+    bands = ctx.bands("apparent")
+    table = FX.igm_table(FX.igm_band_table(ctx.inputs.igm, ctx.inputs.curves(), bands).cache(), bands)
+    return FX.igm_lookup(ctx.current(), table)
 
 
 def grid_centre_error(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -315,7 +313,7 @@ def template_colour_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
 def add_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flux step on the current catalogue as delivered."""
     ctx = context(spark, data_dir)
-    return FX.add_fluxes(ctx.current(LOOKUP_ROWS_PER_TASK), ctx.setup())
+    return FX.add_fluxes(ctx.current(LOOKUP_TASKS_PER_CORE), ctx.setup())
 
 
 def apparent_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -344,6 +342,17 @@ def number_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.number_counts(ctx.enriched(), ctx.setup().app_bands)
 
 
+def pixel_number_density(spark: SparkSession, data_dir: str, order: int = 6) -> DataFrame:
+    """Galaxies per square degree in each sky pixel, band and magnitude bin."""
+    ctx = context(spark, data_dir)
+    return RP.pixel_number_density(ctx.enriched(), ctx.setup().app_bands, order)
+
+
+def luminosity_function(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Galaxies per comoving volume and magnitude, by redshift and absolute magnitude."""
+    return RP.luminosity_function(context(spark, data_dir).clean())
+
+
 def magnitude_limited_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.magnitude_limited_sample(context(spark, data_dir).enriched(), "cam_i", 24.0)
 
@@ -433,24 +442,20 @@ def route_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     from galphot.operators.gridtools import route_difference_table
 
-    return route_difference_table(ctx.clean(EXACT_ROWS_PER_TASK), ctx.library(), ctx.setup())
+    return route_difference_table(ctx.clean(EXACT_TASKS_PER_CORE), ctx.library(), ctx.setup())
 
 
 # ------------------------------------------------------------- streaming
 
 def stream_catalog_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
-    from galphot.streaming.catalog_stream import run_catalog_stream
+    from galphot.streaming.catalog_stream import run_flux_stream
 
     ctx = context(spark, data_dir)
-    return run_catalog_stream(ctx.inputs, data_dir, ctx.out_dir("stream_catalog"), ctx.setup())[0]
+    return run_flux_stream(ctx.inputs, data_dir, ctx.out_dir("stream_catalog"), ctx.setup())
 
 
 def stream_catalog_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    from galphot.streaming.catalog_stream import run_catalog_stream
+    from galphot.streaming.catalog_stream import run_quarantine_stream
 
     ctx = context(spark, data_dir)
-    return run_catalog_stream(ctx.inputs, data_dir, ctx.out_dir("stream_catalog"), ctx.setup())[1]
-
-
-# Keep names used by callers that want the helpers too.
-LIBRARIES = (LIB_TEMPLATES, LIB_DUST, LIB_FILTERS)
+    return run_quarantine_stream(ctx.inputs, data_dir, ctx.out_dir("stream_catalog"))

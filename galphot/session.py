@@ -7,9 +7,14 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies: a file, or a folder of part files."""
+    return f"{data_dir.rstrip('/')}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one Parquet table `<data_dir>/<name>.parquet`."""
-    return spark.read.parquet(f"{data_dir.rstrip('/')}/{name}.parquet")
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def work_dir(spark: SparkSession) -> str:
@@ -20,20 +25,21 @@ def work_dir(spark: SparkSession) -> str:
     Only a local-mode session without the setting gets a fresh temporary
     folder (its executors share the driver's disk).
     """
-    path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.checkpoint.dir", None)
+    sc = spark.sparkContext
+    # Spark's own checkpoint folder is a new one in each application; what is
+    # stored here must be found again by the next.
+    path = sc.getConf().get("spark.checkpoint.dir", None) or spark.conf.get("spark.checkpoint.dir", None)
+    path = path or sc.getCheckpointDir()
     if not path:
-        if not spark.sparkContext.master.startswith("local"):
+        if not sc.master.startswith("local"):
             raise RuntimeError(
                 "spark.checkpoint.dir is not set: set it to a folder shared by all executors"
             )
         import tempfile
 
-        path = tempfile.mkdtemp(prefix="galphot-")
-        spark.sparkContext.setCheckpointDir(path)
-        path = spark.sparkContext.getCheckpointDir()
-    return path.rstrip("/")
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="galphot-"))
+        path = sc.getCheckpointDir()
+    return path.rstrip("/") if ":/" in path else f"file://{path.rstrip('/')}"
 
 
 def fresh_dir(spark: SparkSession, kind: str) -> str:
@@ -41,6 +47,17 @@ def fresh_dir(spark: SparkSession, kind: str) -> str:
     return f"{work_dir(spark)}/{kind}/{uuid.uuid4().hex}"
 
 
+def table_state(spark: SparkSession, path: str) -> str:
+    """Length, number of files and time of change of a file or table folder ('' if
+    there is none): it differs once a file is added, replaced or removed."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(p):
+        return ""
+    content, status = fs.getContentSummary(p), fs.getFileStatus(p)
+    return f"{path}:{content.getLength()}:{content.getFileCount()}:{status.getModificationTime()}"
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm

@@ -6,7 +6,10 @@ from __future__ import annotations
 import numpy as np
 import pytest
 
+from pyspark.sql import functions as F
+
 from galphot import queries
+from galphot.operators.cosmology import comoving_distance
 
 HUBBLE_DISTANCE = 299792.458 / 70.0
 
@@ -61,3 +64,22 @@ def test_distance_check_flags_disagreeing_rows(spark, odd):
             rel = r.r_mpc / expected - 1.0
             assert r.rel_diff == pytest.approx(rel, abs=1e-8)
             assert bool(r.consistent) == (abs(rel) <= 1e-4)
+
+
+def test_distances_at_any_redshift(spark):
+    """Far beyond the catalogue, below 0 and close to -1."""
+    zs = [50.0, 1000.0, 0.0, 1e-6, -0.5, -0.95, -0.999]
+    got = spark.createDataFrame([(z,) for z in zs], "z double").select(comoving_distance(F.col("z"))).collect()
+    for z, (d,) in zip(zs, got):
+        assert d == pytest.approx(comoving(z, 2_000_000), rel=1e-8, abs=1e-12), z
+    other = spark.createDataFrame([(1.0,)], "z double").select(comoving_distance(F.col("z"), 100.0)).first()[0]
+    assert other == pytest.approx(0.7 * comoving(1.0), rel=1e-9)
+    assert spark.createDataFrame([(-1.5,), (None,)], "z double").select(comoving_distance(F.col("z")).alias("d")).filter("d IS NOT NULL").count() == 0
+
+
+def test_luminosity_function_counts_every_clean_galaxy(spark, odd):
+    rows = queries.luminosity_function(spark, odd).toPandas()
+    assert rows.n.sum() == queries.context(spark, odd).clean().count()
+    r = rows.iloc[0]
+    volume = 4 * np.pi / 3 * (comoving(r.z_bin + 0.25) ** 3 - comoving(r.z_bin) ** 3)
+    assert r.volume_mpc3 == pytest.approx(volume, rel=1e-9) and r.phi == pytest.approx(r.n / (0.5 * volume), rel=1e-9)

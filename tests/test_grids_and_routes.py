@@ -12,7 +12,10 @@ from pyspark.sql import functions as F
 
 from galphot import queries
 from galphot.operators import spectral as S
-from galphot.operators.gridtools import centre_error_by_slab, closed_form_value, grid_centre_error_table
+from galphot.constants import ANCHOR_FLUX, REF_BAND
+from galphot.operators.axes import GridAxes
+from galphot.operators.gridtools import closed_form_value, error_summary, grid_centre_error_table, grid_refinement_table
+from galphot.operators.spectral import grid_node_fluxes
 
 
 def test_closed_form_lookup_is_exact_inside_and_outside_the_grid(spark, sf0001):
@@ -104,3 +107,85 @@ def test_grid_value_at_a_node_equals_the_exact_route(spark, sf0001):
                           np.full((1, 1), np.nan), 3.1)
     # Exact CENTRAL flux for a unit anchor: <S_z>_T / <S_d>_R.
     assert node == pytest.approx(terms.cont[0, 0] / terms.fnu_rest[0], rel=1e-9)
+
+
+def centre_error_by_slab(lib, bands: list[str], ax: GridAxes, i_sed: int, zs: np.ndarray,
+                         ref: str = REF_BAND, anchor: float = ANCHOR_FLUX) -> dict[str, np.ndarray]:
+    """Errors at the cell centres of one sed cell (all ext, ebv and z cells).
+
+    The grid values at the cell's corner nodes and the exact flux at its centre
+    points are computed with the grid kernel; the lookup at a centre is the
+    multilinear interpolation there: the mean of its sed, ebv and z corners,
+    and on the ext axis (whose centres are its nodes) weight 1 on the node and
+    weight 0 on its cell neighbour, which still spreads NaN as a lookup does.
+    Returns, per band, the error array (NaN = NULL).
+    """
+    sed = np.asarray(ax.sed, dtype=np.float64)
+    ext = np.asarray(ax.ext, dtype=np.float64)
+    ebv = np.asarray(ax.ebv, dtype=np.float64)
+    n_ext, n_ebv, nb = len(ext), len(ebv), len(bands)
+    zc = (zs[:-1] + zs[1:]) / 2.0
+    # Corner nodes: 2 sed nodes x every ext x every ebv, at every z node.
+    s_n = np.repeat(sed[i_sed:i_sed + 2], n_ext * n_ebv)
+    e_n = np.tile(np.repeat(ext, n_ebv), 2)
+    b_n = np.tile(ebv, 2 * n_ext)
+    nodes = grid_node_fluxes(lib, ref, bands, s_n, e_n, b_n, zs, anchor).reshape(nb, 2, n_ext, n_ebv, len(zs))
+    m = 0.5 * (nodes[:, 0] + nodes[:, 1])
+    m = 0.5 * (m[:, :, :-1] + m[:, :, 1:])
+    m = 0.5 * (m[..., :-1] + m[..., 1:])  # [nb, n_ext, n_ebv - 1, n_z - 1]
+    if n_ext > 1:
+        k = np.minimum(np.arange(n_ext), n_ext - 2)
+        t = (np.arange(n_ext) == n_ext - 1).astype(np.float64)[None, :, None, None]
+        look = (1.0 - t) * m[:, k] + t * m[:, k + 1]
+    else:
+        look = m
+    # Exact flux at the centre points: sed midpoint x every ext x ebv midpoints.
+    ebv_c = (ebv[:-1] + ebv[1:]) / 2.0
+    s_c = np.full(n_ext * len(ebv_c), (sed[i_sed] + sed[i_sed + 1]) / 2.0)
+    e_c = np.repeat(ext, len(ebv_c))
+    b_c = np.tile(ebv_c, n_ext)
+    exact = grid_node_fluxes(lib, ref, bands, s_c, e_c, b_c, zc, anchor).reshape(nb, n_ext, len(ebv_c), len(zc))
+    with np.errstate(divide="ignore", invalid="ignore"):
+        err = np.where((look > 0) & (exact > 0), np.abs(2.5 * np.log10(look / exact)), np.nan)
+    return {b: err[bi].reshape(-1) for bi, b in enumerate(bands)}
+
+
+def test_percentiles_of_errors_are_exact(spark):
+    rng = np.random.default_rng(3)
+    err = np.round(np.exp(rng.normal(-6, 2, 5001)), 7)
+    rows = [("a", float(e)) for e in err] + [("a", None), ("b", 0.0), ("b", 0.5), ("c", None)]
+    got = {r["band"]: r for r in error_summary(spark.createDataFrame(rows, "band string, err double")).collect()}
+    ordered = np.sort(err)
+    a = got["a"]
+    assert (a["n_points"], a["n_null"], a["max_err"]) == (5002, 1, ordered[-1])
+    assert (a["median_err"], a["p99_err"]) == (ordered[2500], ordered[int(np.ceil(0.99 * 5001)) - 1])
+    assert (got["b"]["median_err"], got["b"]["p99_err"]) == (0.0, 0.5)
+    assert got["c"]["n_null"] == 1 and got["c"]["median_err"] is None
+
+
+def test_refinement_study_measures_every_spectrum(spark, sf0001):
+    """On a tiny grid, against errors taken from the kernel's fluxes one redshift at a time."""
+    ctx = queries.context(spark, sf0001)
+    ax = GridAxes("tiny", (0.0, 3.5), (0.0, 2.0), (0.0, 0.3), (0.0, 1.0))
+    bands = ["cam_g", "cam_r"]
+    setup = ctx.setup()
+    tiny = type(setup)(bands, [], {b: "tiny" for b in bands}, {"tiny": ax}, {}, None)
+    steps, target = ((0.16, 19), (0.08, 38), (0.04, 75)), 0.05
+    got = {r["band"]: tuple(r)[1:] for r in grid_refinement_table(spark, tiny, ctx.library(), target, steps).collect()}
+    sed, ext, ebv = (a.ravel() for a in np.meshgrid(ax.sed, ax.ext, ax.ebv, indexing="ij"))
+
+    def flux(band, z):
+        return grid_node_fluxes(ctx.library().value, REF_BAND, [band], sed, ext, ebv, np.array([z]), ANCHOR_FLUX)[0, :, 0]
+
+    for band in bands:
+        for number, (step, n) in enumerate(steps, 1):
+            top = 0.0
+            for k in range(n):
+                look, exact = (flux(band, k * step) + flux(band, (k + 1) * step)) / 2, flux(band, (k + 0.5) * step)
+                ok = (look > 0) & (exact > 0)
+                top = max([top, *np.abs(2.5 * np.log10(look[ok] / exact[ok]))])
+            if top <= target:
+                break
+        z_step, max_err, n_steps = got[band]
+        assert n_steps == number and z_step == (step if top <= target else None)
+        assert max_err == pytest.approx(top, rel=1e-6)
