@@ -36,9 +36,9 @@ from galphot.session import ship_package
 
 SPACE = 0x2581
 UNIGRAM, BPE = 1, 2
-CHUNK_CHARS = 1 << 18
+CHUNK_CHARS = 1 << 20
 #: Words remembered between batches; beyond it, the memory is emptied.
-MAX_REMEMBERED = 200_000
+MAX_REMEMBERED = 500_000
 
 
 @dataclass
@@ -187,13 +187,13 @@ def encode_words(model: Model, words: list[np.ndarray]) -> list[np.ndarray]:
         rows, starts = np.nonzero((_merges if model.kind == BPE else _viterbi)(batch))
         ends = np.append(starts[1:], length)
         ends[np.append(rows[1:] != rows[:-1], True)] = length
-        ids = batch.look_up(rows, starts, ends)[1]
-        cuts = np.searchsorted(rows, np.arange(len(members) + 1))
-        for k, i in enumerate(members):
-            own = ids[cuts[k]:cuts[k + 1]]
-            if (own < 0).any():
-                own = _spell(model, own, words[i], starts[cuts[k]:cuts[k + 1]])
-            out[i] = own.astype(np.int32)
+        ids = batch.look_up(rows, starts, ends)[1].astype(np.int32)
+        cuts = np.searchsorted(rows, np.arange(len(members) + 1)).tolist()
+        for i, a, b in zip(members.tolist(), cuts, cuts[1:]):
+            out[i] = ids[a:b].copy()
+        for k in np.unique(rows[ids < 0]):
+            part = slice(cuts[k], cuts[k + 1])
+            out[members[k]] = _spell(model, ids[part], words[members[k]], starts[part]).astype(np.int32)
     return out
 
 
@@ -219,15 +219,16 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """(ids of several texts in a row, where each text starts and the end), in turn."""
-        raw = [code_points(chr(SPACE) + t.replace(" ", chr(SPACE))) if t else np.zeros(0, np.uint32) for t in texts]
-        first, size = 0, 0
-        for i, text in enumerate(raw):
-            if size and size + len(text) > CHUNK_CHARS:
-                yield self._chunk(raw[first:i])
-                first, size = i, 0
-            size += len(text)
-        if first < len(raw):
-            yield self._chunk(raw[first:])
+        held, size = [], 0
+        for text in texts:
+            chars = code_points(chr(SPACE) + text.replace(" ", chr(SPACE))) if text else np.zeros(0, np.uint32)
+            if size and size + len(chars) > CHUNK_CHARS:
+                yield self._chunk(held)
+                held, size = [], 0
+            held.append(chars)
+            size += len(chars)
+        if held:
+            yield self._chunk(held)
 
     def _chunk(self, texts: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
         offsets = np.cumsum([0] + [len(t) for t in texts])
