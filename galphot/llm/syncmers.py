@@ -33,11 +33,11 @@ def anchors(text: Column) -> Column:
         def select(inner: Column) -> Column:
             def anchor(i: Column) -> Column:
                 run = [F.get(inner, i + j) for j in range(K - S + 1)]
-                return F.when(F.least(*run).isin(run[0], run[-1]), F.struct(i.alias("position"), F.xxhash64(*[F.get(words, i + j) for j in range(K)]).alias("hash")))
+                return F.when(F.least(*run).isin(run[0], run[-1]), F.struct(i.alias("position"), F.hash(*[F.get(words, i + j) for j in range(K)]).alias("hash")))
 
             return F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - K), anchor), lambda a: a.isNotNull())
 
-        whole = F.array(F.struct(F.lit(0).alias("position"), F.xxhash64(words).alias("hash")))
+        whole = F.array(F.struct(F.lit(0).alias("position"), F.hash(words).alias("hash")))
         return F.when(F.size(words) >= K, bind(inner, select)).when(F.size(words) > 0, whole).otherwise(F.filter(whole, lambda a: F.lit(False)))
 
     return bind(F.transform(words_of(F.coalesce(text.cast("string"), F.lit(""))), lambda w: F.xxhash64(w)), of_hashes)
@@ -49,8 +49,8 @@ def fingerprint(text: Column) -> Column:
 
 
 def as_text(prints: Column) -> Column:
-    """A fingerprint as a string, 16 hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.hex(h), 16, "0")), "")
+    """A fingerprint as a string, 8 hexadecimal digits for each anchor."""
+    return F.array_join(F.transform(prints, lambda h: F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
 
 
 def likeness(a: Column, b: Column) -> Column:
@@ -73,7 +73,7 @@ def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
     firsts = placed.groupBy("_range").agg(F.min(key).alias("_first"))
     order = Window.orderBy("_range")
     before = firsts.select("_first", F.coalesce(F.lag("_range").over(order), F.max("_range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_before"))
-    sent = placed.join(before, F.col(key).eqNullSafe(F.col("_first")), "left").withColumn("_to", F.explode(F.when(
+    sent = placed.join(F.broadcast(before), F.col(key).eqNullSafe(F.col("_first")), "left").withColumn("_to", F.explode(F.when(
         F.col("_before").isNull(), F.array(F.struct(F.lit(False).alias("copy"), F.col("_range").alias("range")))).otherwise(
         F.array(F.struct(F.lit(False).alias("copy"), F.col("_range").alias("range")), F.struct(F.lit(True).alias("copy"), F.col("_before").alias("range"))))))
     following = Window.partitionBy("_to.range").orderBy("_to.copy", key)
