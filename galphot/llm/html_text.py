@@ -46,6 +46,10 @@ object applet canvas audio video select button textarea fieldset title""".split(
 ARTICLE = frozenset(["article", "main"])
 #: Elements that end an open paragraph of the same kind.
 SELF_ENDING = frozenset("p li dt dd tr td th option".split())
+#: Elements that end an open paragraph, and those that don't end an open head.
+ENDS_PARAGRAPH = frozenset("""address article aside blockquote center details dialog div dl fieldset figcaption figure footer form
+h1 h2 h3 h4 h5 h6 header hr main menu nav ol pre section table ul""".split())
+IN_HEAD = frozenset("base link meta noscript script style template title".split())
 #: Words in class, id or role that mark a container as something else than the article.
 OTHER_ROLES = frozenset("""ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments
 complementary contentinfo cookie cookies consent disqus dialog footer form gdpr header login masthead menu menubar modal
@@ -89,10 +93,11 @@ class _Blocks(HTMLParser):
                 self.push(tag, True)
             return
         self.end_block()
+        last = self.open[-1][0]
+        if last == tag in SELF_ENDING or last == "p" and tag in ENDS_PARAGRAPH or last == "head" and tag not in IN_HEAD:
+            self.open.pop()
         if tag in VOID:
             return
-        if tag in SELF_ENDING and self.open[-1][0] == tag:
-            self.open.pop()
         self.push(tag, other or tag in EXCLUDED and not (tag == "header" and self.open[-1][3]))
 
     def push(self, tag: str, excluded: bool) -> None:

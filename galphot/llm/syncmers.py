@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 from galphot.llm.line_quality import bind, words_of
 
 K, S = 5, 2
+#: Quantiles that key ranges are built of.
+CELLS = 256
 
 
 def anchors(text: Column) -> Column:
@@ -58,18 +60,34 @@ def likeness(a: Column, b: Column) -> Column:
     return bind(F.size(F.array_intersect(a, b)), lambda n: F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(n / (F.size(a) + F.size(b) - n)))
 
 
+def key_range(docs: DataFrame, key: str) -> Column:
+    """A number from 0 up that rises with `key` and has about sqrt(rows) values; -1 for NULL."""
+    n, low, high, cuts = docs.agg(F.count("*"), F.min(key), F.max(key), F.percentile_approx(key, [i / CELLS for i in range(1, CELLS)], 100 * CELLS)).first()
+    if low is None:
+        return F.lit(-1)
+    wanted = max(1, math.isqrt(n))
+    edges = sorted({low, *cuts[::max(1, CELLS // wanted)]})
+    parts = max(1, wanted // CELLS)  # of equal width in each cell
+    bounds = F.array(*[F.lit(e).cast("bigint") for e in [*edges, high]])
+
+    def place(cell: Column) -> Column:
+        start, end = F.get(bounds, cell), F.get(bounds, cell + 1)
+        return cell * parts + F.floor((F.col(key) - start) / (end - start + 1) * parts)
+
+    cell = F.size(F.filter(bounds, lambda b: b <= F.col(key))) - 1
+    return F.coalesce(bind(F.least(cell, F.lit(len(edges) - 1)), place), F.lit(-1))
+
+
 def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
     """`docs` with next_<value> columns from the row with the next larger key; the last
     row's next is the first.
 
     Rows are dealt to about sqrt(rows) key ranges, each one window. The first row of
     a range is also sent to the range before it. What is broadcast or brought
-    together is one row per range.
+    together is one row per range. Ranges follow the keys' quantiles, so gaps and
+    outliers among the keys leave them of like size.
     """
-    low, high, n = docs.agg(F.min(key), F.max(key), F.count("*")).first()
-    ranges = max(1, math.isqrt(n))
-    width = max(1, -(-((high or 0) - (low or 0) + 1) // ranges))
-    placed = docs.withColumn("_range", F.coalesce(F.floor((F.col(key) - (low or 0)) / width), F.lit(-1)))
+    placed = docs.withColumn("_range", key_range(docs, key))
     firsts = placed.groupBy("_range").agg(F.min(key).alias("_first"))
     order = Window.orderBy("_range")
     before = firsts.select("_first", F.coalesce(F.lag("_range").over(order), F.max("_range").over(order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))).alias("_before"))

@@ -84,6 +84,8 @@ PAGES = {
     "<article><p>Only short.</p></article>": "Only short.",
     "<p>a<!-- gone --></p>": "",
     "<article><p>1 &lt; 2 &#233;&#x1F600;</p><div class='cookie-notice'>We use the cookies</div></article>": "1 < 2 é\U0001f600",
+    f"<head><title>T</title><body><article><p>{ARTICLE}</article>": ARTICLE,  # a head left open
+    f"<article><p class=promo>Buy it now<div><p>{ARTICLE}</div></article>": ARTICLE,  # a paragraph left open
     "": "",
     None: "",
     "<": "",
@@ -104,7 +106,7 @@ def test_main_text_is_the_article(spark, sf001):
     pages = spark.read.parquet(f"{sf001}/pages.parquet")
     for r in html_text.extract_text(pages).join(pages.select("page_id", "html"), "page_id").collect():
         inner = re.search(r"<article>(.*)</article>", r["html"], re.S)[1]
-        assert r["text"] == " ".join(unescape(re.sub(r"</?b>", "", inner).replace("<", " <").replace(">", "> ") and re.sub(r"<[^>]*>", " ", re.sub(r"</?b>", "", inner))).split())
+        assert r["text"] == " ".join(unescape(re.sub(r"<[^>]*>", " ", re.sub(r"</?b>", "", inner))).split())
 
 
 # ------------------------------------------------------------ archives

@@ -226,6 +226,16 @@ def test_edited_texts_and_next_documents(which, request):
     assert all(len(x) == 1 for x in same.values())
 
 
+def test_key_ranges_stay_even_with_far_keys(spark):
+    keys = [-(10**17), *range(1000, 11_000), *range(10**15, 10**15 + 50), 9 * 10**17]
+    docs = spark.createDataFrame([(k,) for k in [*keys, None]], "k bigint")
+    ranges = [r["r"] for r in docs.select("k", syncmers.key_range(docs, "k").alias("r")).orderBy(F.col("k").asc_nulls_last()).collect()]
+    assert ranges.pop() == -1 and ranges == sorted(ranges)
+    assert 50 < len(set(ranges)) < 300 and max(Counter(ranges).values()) < 300
+    after = {r["k"]: r["next_k"] for r in syncmers.with_next(docs.filter("k IS NOT NULL"), "k", ["k"]).collect()}
+    assert after == dict(zip(keys, keys[1:] + keys[:1]))
+
+
 def test_anchors_do_not_depend_on_context(spark):
     passage = " ".join(f"p{i * i % 97}" for i in range(80))
     rows = [("alone", passage), ("inside", "before it some words " * 9 + passage + " and after it more"), ("other", " ".join(f"q{i}" for i in range(80)))]
