@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from galphot.constants import AB_ZERO_POINT, C_ANGSTROM_S, MW_R_V, REF_BAND, UV_ANCHOR_WAVELENGTH
+from galphot.constants import AB_ZERO_POINT, C_ANGSTROM_S, H0, MW_R_V, OMEGA_M, REF_BAND, UV_ANCHOR_WAVELENGTH
 from galphot.functions.columns import ab_mag, nan_to_null, pow10
 from galphot.operators.cosmology import distance_modulus_column
 from galphot.operators.lines import line_arrays, line_widths
@@ -71,26 +71,36 @@ def exact_terms_udf(lib_bc, bands: list[str], r_v: float = MW_R_V):
     return terms
 
 
-def with_exact_terms(clean: DataFrame, lines: DataFrame | None, lib_bc, bands: list[str]) -> DataFrame:
-    """Clean catalogue rows with their distance modulus, spectral terms, and the
+def with_lines(clean: DataFrame, lines: DataFrame | None) -> DataFrame:
+    """Clean catalogue rows with `lines`, the array of their emission lines (NULL: none)."""
+    if lines is None:
+        return clean.withColumn("lines", F.lit(None).cast("array<struct<mu:double,sigma_a:double,line_flux:double>>"))
+    return clean.join(line_arrays(line_widths(clean, lines)), "gal_id", "left")
+
+
+def spectral_terms(df: DataFrame, lib_bc, bands: list[str], r_v: float = MW_R_V, own_dust: bool = True, mw_dust: bool = True,
+                   h0: float = H0, omega_m: float = OMEGA_M) -> DataFrame:
+    """Rows of `with_lines` with their distance modulus, spectral terms, and the
     derived normalisation (columns dm, t, kcorr, fnu_observed, app_mag,
-    fnu_correct, norm, has_lines)."""
-    df = clean
-    if lines is not None:
-        arrays = line_arrays(line_widths(clean, lines))
-        df = df.join(arrays, "gal_id", "left")
-    else:
-        df = df.withColumn("lines", F.lit(None).cast("array<struct<mu:double,sigma_a:double,line_flux:double>>"))
-    df = distance_modulus_column(df, F.col("z_true"), "dm")
-    udf = exact_terms_udf(lib_bc, bands)
+    fnu_correct, norm). The galaxy's own dust and that of the Milky Way can be
+    left out; `r_v` is the Milky Way's."""
+    none = F.lit(0.0)  # the baseline curve in no amount dims nothing
+    ext, ebv = (F.col("ext_1"), F.col("ebv_1")) if own_dust else (none, none)
+    df = distance_modulus_column(df, F.col("z_true"), "dm", h0, omega_m)
+    udf = exact_terms_udf(lib_bc, bands, r_v)
     df = df.withColumn(
         "t",
-        udf("sed_1", "ext_1", "ebv_1", "z_obs", "mw_ebv",
+        udf("sed_1", ext, ebv, "z_obs", F.col("mw_ebv") if mw_dust else none,
             F.col("lines.mu"), F.col("lines.sigma_a"), F.col("lines.line_flux")),
     )
     return add_normalisation(df)
 
 
+def with_exact_terms(clean: DataFrame, lines: DataFrame | None, lib_bc, bands: list[str], **choices) -> DataFrame:
+    """Clean catalogue rows with their lines and terms; `choices` as in `spectral_terms`."""
+    return spectral_terms(with_lines(clean, lines), lib_bc, bands, **choices)
+
+
 def is_uv(kind: Column) -> Column:
     return kind.isin("QSO", "HIGH_Z")
 

@@ -26,13 +26,14 @@ from galphot.operators import lines as LN
 from galphot.operators import reports as RP
 from galphot.operators import resample as RS
 from galphot.operators import spectra as SP
+from galphot.operators import studies as ST
 from galphot.operators.gridtools import (
     closed_form_lookup, grid_centre_error_table, grid_refinement_table, pack_grid_table, template_tracks,
 )
 from galphot.plans import jobs
 from galphot.plans.grid_store import GridStore, grid_store_report
 from galphot.plans.inputs import Inputs, prepare_flux_setup, signature
-from galphot.session import work_dir
+from galphot.session import table_path, work_dir
 from galphot.sources import curves as CV
 
 
@@ -121,13 +122,16 @@ def context(spark: SparkSession, data_dir: str) -> Context:
 # ------------------------------------------------------------ catalogue
 
 def merge_catalog_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Current catalogue: each galaxy's latest delivered version."""
-    return context(spark, data_dir).current()
+    """Current catalogue: each galaxy's latest delivered version, kept as a stored table."""
+    ctx = context(spark, data_dir)
+    return jobs.current_catalogue(ctx.inputs, table_path(data_dir, "galaxy_catalog"), ctx.out_dir("current_catalogue"))
 
 
 def validate_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Normalised current catalogue with the reason a row cannot be used."""
-    return context(spark, data_dir).validated()
+    """Normalised current catalogue with the reason a row cannot be used, stored as
+    a clean and a quarantine table."""
+    ctx = context(spark, data_dir)
+    return jobs.validated_tables(ctx.inputs, merge_catalog_deliveries(spark, data_dir), ctx.out_dir("validated_catalogue"))
 
 
 def catalog_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -438,6 +442,23 @@ def exact_catalog_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
                               ctx.bands(), ctx.bands("apparent"))
 
 
+def dust_free_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Exact fluxes without dust, beside those dimmed by the galaxy's own dust."""
+    ctx = context(spark, data_dir)
+    return ST.dust_free_fluxes(ctx.clean(EXACT_TASKS_PER_CORE), ctx.inputs.emission_lines, ctx.library(), ctx.bands())
+
+
+def mw_extinction_coefficients(spark: SparkSession, data_dir: str, r_v: tuple[float, ...] = (2.1, 3.1, 4.1, 5.1)) -> DataFrame:
+    """Milky Way dust correction per template, band and R_V."""
+    return ST.extinction_coefficients(spark, context(spark, data_dir).library(), r_v)
+
+
+def igm_factor_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Intergalactic factors against exact integrals of the tables."""
+    ctx = context(spark, data_dir)
+    return ST.igm_factor_check(ctx.inputs.igm, ctx.inputs.curves(), ctx.bands("apparent"))
+
+
 def route_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     from galphot.operators.gridtools import route_difference_table

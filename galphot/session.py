@@ -58,6 +58,14 @@ def table_state(spark: SparkSession, path: str) -> str:
     return f"{path}:{content.getLength()}:{content.getFileCount()}:{status.getModificationTime()}"
 
 
+def table_files(spark: SparkSession, path: str) -> dict[str, str]:
+    """The data files of a table (a file, or a folder of them), each with its length and time of change."""
+    p = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return {s.getPath().toString(): f"{s.getLen()}:{s.getModificationTime()}" for s in fs.listStatus(p)
+            if s.isFile() and s.getPath().getName()[0] not in "_."}
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm
