@@ -90,6 +90,24 @@ def quarantined_rows(validated: DataFrame) -> DataFrame:
     return validated.filter(F.col("reason").isNotNull())
 
 
+def changed_galaxies(deliveries: DataFrame, since: str) -> DataFrame:
+    """What deliveries from `since` (a UTC time) on changed among the clean galaxies: the
+    catalogue's columns and `change`, 'added', 'changed' or 'withdrawn' (its latest version
+    is invalid; the row is the one before). One shuffle on gal_id; galaxies without a new
+    version leave right after it."""
+    others = [c for c in deliveries.columns if c not in ("gal_id", "delivered_at")]
+    version = F.struct("delivered_at", *others)
+    old = F.unix_micros("delivered_at") < F.unix_micros(F.to_timestamp(F.lit(f"{since}+00:00")))
+    pairs = deliveries.groupBy("gal_id").agg(F.max(version).alias("new"), F.max(F.when(old, version)).alias("old")).filter(
+        "old IS NULL OR old.delivered_at != new.delivered_at")
+    both = F.explode(F.array(F.struct(F.lit(False).alias("is_new"), F.col("old").alias("v")), F.struct(F.lit(True).alias("is_new"), F.col("new").alias("v"))))
+    rows = pairs.select("gal_id", both.alias("r")).filter("r.v IS NOT NULL").select("gal_id", "r.is_new", "r.v.*")
+    valid = normalize_catalog(rows).filter(reject_reason().isNull())
+    last = valid.groupBy("gal_id").agg(F.max(F.struct("is_new", "delivered_at", *others)).alias("v"), F.count("*").alias("n"))
+    change = F.when(F.col("n") == 2, "changed").when(F.col("v.is_new"), "added").otherwise("withdrawn")
+    return last.select("gal_id", change.alias("change"), "v.*").select(*deliveries.columns, "change")
+
+
 def catalog_duplicate_report(deliveries: DataFrame) -> DataFrame:
     """Galaxies delivered more than once, and whether their values changed.
 

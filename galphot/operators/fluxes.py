@@ -9,7 +9,7 @@ lookup per configuration set, so the catalogue is never shuffled.
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from galphot.constants import ANCHOR_MAG, Z_10PC
 from galphot.functions.columns import nan_to_null, pow10
 from galphot.operators.axes import GridAxes
-from galphot.operators.grid import mixed_lookup_udf
+from galphot.operators.grid import looked_up, lookup_udf
 from galphot.operators.resample import expand_list, filter_weights, resample
 
 # Most redshift nodes of the IGM table that are packed and broadcast to the
@@ -170,28 +170,32 @@ class FluxSetup:
     paths: dict[str, str]  # band -> stored grid folder
     igm: IgmTable | None
 
+    def only(self, *columns: str) -> FluxSetup:
+        """The setup for these flux columns alone."""
+        return replace(self, app_bands=[b for b in self.app_bands if b in columns], abs_bands=[b for b in self.abs_bands if f"{b}_abs" in columns])
+
 
 def _lookup_arrays(df: DataFrame, setup: FluxSetup, bands: list[str], z: Column, tag: str):
-    """Add one array column per configuration set with the mixed lookups of
-    `bands`; returns (df, band -> element expression)."""
+    """Add one column per configuration set with the mixed lookups of `bands`;
+    returns (df, band -> its value)."""
     by_cfg: dict[str, list[str]] = {}
     for b in bands:
         by_cfg.setdefault(setup.grid_config[b], []).append(b)
     exprs = {}
     for cfg, bs in sorted(by_cfg.items()):
         col = f"_g_{tag}_{cfg}"
-        udf = mixed_lookup_udf([setup.paths[b] for b in bs], setup.axes[cfg])
+        udf = lookup_udf([setup.paths[b] for b in bs], setup.axes[cfg], mixed=True)
         df = df.withColumn(col, udf(*[F.col(f"_c_{c}") for c in COORDS], z))
         for i, b in enumerate(bs):
-            exprs[b] = nan_to_null(F.element_at(F.col(col), i + 1))
+            exprs[b] = looked_up(col, i)
     return df, exprs
 
 
-def add_fluxes(cat: DataFrame, setup: FluxSetup | None, enabled: bool = True) -> DataFrame:
+def add_fluxes(cat: DataFrame, setup: FluxSetup | None, enabled: bool = True, z_10pc: float = Z_10PC) -> DataFrame:
     """The flux step: input columns unchanged, then one float column per
     apparent band (ascending), then one per absolute band with suffix `_abs`.
 
-    An input column named like an output is replaced. With no bands, or with
+    `z_10pc` is the redshift at 10 parsec. An input column named like an output is replaced. With no bands, or with
     the step switched off, the input comes back unchanged.
     """
     if not enabled or setup is None or not (setup.app_bands or setup.abs_bands):
@@ -209,7 +213,7 @@ def add_fluxes(cat: DataFrame, setup: FluxSetup | None, enabled: bool = True) ->
     if setup.app_bands and setup.igm is not None:
         df = with_igm(df, F.col("_c_z_true"), setup.igm)
     df, app = _lookup_arrays(df, setup, setup.app_bands, F.col("_c_z_obs"), "app")
-    df, absl = _lookup_arrays(df, setup, setup.abs_bands, F.lit(Z_10PC), "abs")
+    df, absl = _lookup_arrays(df, setup, setup.abs_bands, F.lit(z_10pc), "abs")
     cols = []
     for b in setup.app_bands:
         igm = F.col(f"_igm_{b}") if setup.igm is not None else F.lit(1.0)

@@ -10,31 +10,28 @@ its dusty spectra once and multiplies them by one shift-and-integrate matrix per
 band, giving every z of the axis (see `spectral.grid_node_fluxes`).
 
 Lookup: the catalogue is never shuffled. A vectorised UDF gathers the 16 cell
-corners of every galaxy from a dense copy of the grid, which each executor
-reads once from the stored grid table (band as the last axis). The grid's size
-is fixed by the configuration, not by the catalogue, and is checked against
-`MAX_LOOKUP_GRID_BYTES` before any job starts.
+corners of every galaxy from dense grid files that the workers of an executor
+map into memory, so a machine holds one copy and only the parts in use.
 """
 
 from __future__ import annotations
 
-import threading
+import io
+import itertools
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import SparkFiles
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from galphot.constants import ANCHOR_FLUX, GRID_N, LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
+from galphot.functions.columns import nan_to_null
 from galphot.operators.axes import GridAxes
 from galphot.operators.resample import resample_curves
 from galphot.operators.spectral import MAX_LIBRARY_BYTES, CurveArrays, grid_node_fluxes
-from galphot.session import ship_package
-
-# Largest dense grid (all bands of one configuration set, float64) an executor
-# holds for lookups.
-MAX_LOOKUP_GRID_BYTES = 2 * 1024**3
+from galphot.session import path_exists, ship_package, write_file
 
 GRID_SCHEMA = T.StructType([
     T.StructField("band", T.StringType()),
@@ -144,33 +141,37 @@ def broadcast_library(spark: SparkSession, curves: DataFrame):
 
 # ---------------------------------------------------------------- lookups
 
-_GRID_CACHE: dict[tuple, np.ndarray] = {}
-_GRID_LOCK = threading.Lock()
-
-
-def _local_path(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+_SHARED: set[tuple[str, str]] = set()
+_OPEN: dict[str, np.ndarray] = {}
 
 
-def load_dense_grid(paths: tuple[str, ...], shape: tuple[int, int, int, int]) -> np.ndarray:
-    """Dense [sed, ext, ebv, z, band] array of stored band grids (NaN = NULL).
+def share_grid(spark: SparkSession, path: str, shape: tuple[int, int, int, int]) -> str:
+    """Hand a stored band grid to the executors as one dense file; returns the file's name.
 
-    Read once per Python worker and kept: the worker is reused across tasks.
+    The file is made once, beside the stored grid. Spark copies it to each executor,
+    whose Python workers map it into memory and so share one copy.
     """
-    key = (paths, shape)
-    with _GRID_LOCK:
-        if key in _GRID_CACHE:
-            return _GRID_CACHE[key]
-        import pyarrow.parquet as pq
-
-        dense = np.full(shape + (len(paths),), np.nan)
-        for bi, p in enumerate(paths):
-            t = pq.read_table(_local_path(p), columns=["i_sed", "i_ext", "i_ebv", "i_z", "flux"])
-            cols = [t.column(c).to_numpy() for c in ("i_sed", "i_ext", "i_ebv", "i_z")]
-            flux = t.column("flux").to_numpy(zero_copy_only=False)
-            dense[cols[0], cols[1], cols[2], cols[3], bi] = np.where(pd.isna(flux), np.nan, flux)
-        _GRID_CACHE[key] = dense
-        return dense
+    folder, _ = path.rsplit("/", 1)
+    name = f"_dense-{'-'.join(path.split('/')[-2:]).replace('=', '-')}.npy"
+    key = (spark.sparkContext.applicationId, name)
+    if key not in _SHARED:
+        if not path_exists(spark, f"{folder}/{name}"):
+            nodes = spark.read.parquet(path).select("i_sed", "i_ext", "i_ebv", "i_z", "flux").toArrow()
+            dense = np.full(shape, np.nan)
+            dense[tuple(nodes[c].to_numpy() for c in nodes.column_names[:4])] = nodes["flux"].to_numpy()
+            data = io.BytesIO()
+            np.save(data, dense)
+            write_file(spark, f"{folder}/{name}", data.getvalue())
+        spark.sparkContext.addFile(f"{folder}/{name}")
+        _SHARED.add(key)
+    return name
+
+
+def open_grid(name: str) -> np.ndarray:
+    """A shared grid as a flat array (NaN: undefined), mapped once per Python worker."""
+    if name not in _OPEN:
+        _OPEN[name] = np.asarray(np.load(SparkFiles.get(name), mmap_mode="r")).reshape(-1)
+    return _OPEN[name]
 
 
 def cell(axis: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -185,73 +186,46 @@ def cell(axis: np.ndarray, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return k, t
 
 
-def multilinear(dense: np.ndarray, axes: list[np.ndarray], coords: list[np.ndarray]) -> np.ndarray:
-    """Multilinear interpolation (extrapolating outside) of a [..., band] grid
-    at rows of 4 coordinates; NaN coordinates give NaN. Returns [rows, bands]."""
-    ks, ts = zip(*(cell(a, c) for a, c in zip(axes, coords)))
-    n = len(coords[0])
-    out = np.zeros((n, dense.shape[-1]))
-    for corner in range(16):
-        bits = [(corner >> (3 - d)) & 1 for d in range(4)]
-        w = np.ones(n)
-        for d in range(4):
-            w = w * (ts[d] if bits[d] else (1.0 - ts[d]))
-        vals = dense[tuple(np.minimum(k + bit, size - 1) for k, bit, size in zip(ks, bits, dense.shape))]
-        out += w[:, None] * vals
+def multilinear(grids: list[np.ndarray], axes: list[np.ndarray], coords: list[np.ndarray]) -> np.ndarray:
+    """Multilinear interpolation (extrapolating outside) of flat grids, last axis
+    fastest, at rows of 4 coordinates; NaN coordinates give NaN. Returns [grid, row]."""
+    cells = [cell(a, c) for a, c in zip(axes, coords)]
+    out = np.zeros((len(grids), len(coords[0])))
+    for corner in itertools.product((0, 1), repeat=len(axes)):
+        weight, at = np.ones(len(coords[0])), 0
+        for axis, bit, (k, t) in zip(axes, corner, cells):
+            weight = weight * (t if bit else 1.0 - t)
+            at = at * len(axis) + np.minimum(k + bit, len(axis) - 1)
+        for values, grid in zip(out, grids):
+            values += weight * grid[at]
     return out
 
 
-def mixed_lookup_udf(paths: list[str], ax: GridAxes):
-    """Pandas UDF: per row, frac_1 * G(component 1) + (1 - frac_1) * G(component 2)
-    for every band of a stored grid, as array<double> in `paths` order.
+def lookup_udf(paths: list[str], ax: GridAxes, mixed: bool = False):
+    """Pandas UDF: the value of every stored grid, in the order of `paths`, as the
+    fields of a struct (see `looked_up`).
 
-    Arguments: sed_1, ext_1, ebv_1, sed_2, ext_2, ebv_2, frac_1, z. A NULL term
-    gives NULL for every band, even a component of weight 0.
+    Arguments: sed, ext, ebv, z. If `mixed`: sed_1, ext_1, ebv_1, sed_2, ext_2, ebv_2,
+    frac_1, z, for frac_1 * G(component 1) + (1 - frac_1) * G(component 2); a NULL
+    term gives NULL for every band, even a component of weight 0.
     """
-    ship_package(SparkSession.getActiveSession())
-    paths_t = tuple(paths)
-    shape = ax.shape
-    axes = [np.asarray(ax.axis(a), dtype=np.float64) for a in ("sed", "ext", "ebv", "z_obs")]
-    nbytes = int(np.prod(shape)) * len(paths) * 8
-    if nbytes > MAX_LOOKUP_GRID_BYTES:
-        raise ValueError(
-            f"grid {ax.config} needs {nbytes / 1e9:.1f} GB per executor; split its bands over several jobs"
-        )
-
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def lookup(s1: pd.Series, e1: pd.Series, b1: pd.Series, s2: pd.Series, e2: pd.Series,
-               b2: pd.Series, f: pd.Series, z: pd.Series) -> pd.Series:
-        dense = load_dense_grid(paths_t, shape)
-        zz = z.to_numpy(dtype=np.float64, na_value=np.nan)
-
-        def arr(s):
-            return s.to_numpy(dtype=np.float64, na_value=np.nan)
-
-        g1 = multilinear(dense, axes, [arr(s1), arr(e1), arr(b1), zz])
-        g2 = multilinear(dense, axes, [arr(s2), arr(e2), arr(b2), zz])
-        fr = arr(f)[:, None]
-        mix = fr * g1 + (1.0 - fr) * g2
-        # NaN marks an undefined band; the caller turns it into NULL.
-        return pd.Series(list(mix), dtype=object)
-
-    return lookup
-
-
-def single_lookup_udf(paths: list[str], ax: GridAxes):
-    """Pandas UDF: G at (sed, ext, ebv, z) for every band of a stored grid."""
-    ship_package(SparkSession.getActiveSession())
-    paths_t = tuple(paths)
-    shape = ax.shape
+    spark = SparkSession.getActiveSession()
+    ship_package(spark)
+    names = [share_grid(spark, p, ax.shape) for p in paths]
     axes = [np.asarray(ax.axis(a), dtype=np.float64) for a in ("sed", "ext", "ebv", "z_obs")]
+    fields = [f"g{i}" for i in range(len(names))]
 
-    @F.pandas_udf(T.ArrayType(T.DoubleType()))
-    def lookup(s: pd.Series, e: pd.Series, b: pd.Series, z: pd.Series) -> pd.Series:
-        dense = load_dense_grid(paths_t, shape)
+    def lookup(*columns: pd.Series) -> pd.DataFrame:
+        grids = [open_grid(n) for n in names]
+        *own, z = (c.to_numpy(dtype=np.float64, na_value=np.nan) for c in columns)
+        values = multilinear(grids, axes, [*own[:3], z])
+        if mixed:
+            values = own[6] * values + (1.0 - own[6]) * multilinear(grids, axes, [*own[3:6], z])
+        return pd.DataFrame(dict(zip(fields, values)))
 
-        def arr(x):
-            return x.to_numpy(dtype=np.float64, na_value=np.nan)
+    return F.pandas_udf(lookup, T.StructType([T.StructField(f, T.DoubleType()) for f in fields]))
 
-        g = multilinear(dense, axes, [arr(s), arr(e), arr(b), arr(z)])
-        return pd.Series(list(g), dtype=object)
 
-    return lookup
+def looked_up(column: str, i: int) -> Column:
+    """The value of the i-th grid in a column of `lookup_udf`; NULL where undefined."""
+    return nan_to_null(F.col(column)[f"g{i}"])

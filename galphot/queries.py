@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galphot.constants import LIB_FILTERS, LIB_TEMPLATES, REF_BAND
+from galphot.constants import C_KM_S, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
 from galphot.operators import axes as AX
 from galphot.operators import bands as BD
 from galphot.operators import catalog as CT
@@ -28,7 +28,8 @@ from galphot.operators import resample as RS
 from galphot.operators import spectra as SP
 from galphot.operators import studies as ST
 from galphot.operators.gridtools import (
-    closed_form_lookup, grid_centre_error_table, grid_refinement_table, pack_grid_table, template_tracks,
+    closed_form_lookup, grid_centre_error_table, grid_refinement_table, lookup_accuracy_table, pack_grid_table,
+    template_tracks,
 )
 from galphot.plans import jobs
 from galphot.plans.grid_store import GridStore, grid_store_report
@@ -82,9 +83,10 @@ class Context:
     def clean(self, tasks_per_core: int | None = None) -> DataFrame:
         return CT.clean_catalog(self.validated(tasks_per_core))
 
-    def enriched(self) -> DataFrame:
-        """Clean catalogue with the flux step (lazy, not written)."""
-        return FX.add_fluxes(self.clean(LOOKUP_TASKS_PER_CORE), self.setup())
+    def enriched(self, *columns: str) -> DataFrame:
+        """Clean catalogue with the flux step (lazy, not written), for all flux columns or those named."""
+        setup = self.setup()
+        return FX.add_fluxes(self.clean(LOOKUP_TASKS_PER_CORE), setup.only(*columns) if columns else setup)
 
     def flux_columns(self) -> list[str]:
         s = self.setup()
@@ -307,6 +309,12 @@ def grid_refinement_study(spark: SparkSession, data_dir: str) -> DataFrame:
     return grid_refinement_table(spark, ctx.setup(), ctx.library())
 
 
+def grid_lookup_accuracy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Interpolation error at the catalogue's own coordinates, per band and kind."""
+    ctx = context(spark, data_dir)
+    return lookup_accuracy_table(ctx.clean(EXACT_TASKS_PER_CORE), ctx.library(), ctx.setup())
+
+
 def template_colour_tracks(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     return template_tracks(spark, ctx.library(), AX.collect_axes(ctx.inputs.grid_axes)["wide"])
@@ -341,9 +349,27 @@ def enrich_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return jobs.enrich_catalog(ctx.inputs, ctx.out_dir("enrich_catalog"), setup=ctx.setup())
 
 
+def enrich_in_other_cosmology(spark: SparkSession, data_dir: str, h0: float = 67.4, omega_m: float = 0.315) -> DataFrame:
+    """The clean catalogue with distances from its true redshifts in another flat
+    cosmology, and fluxes to match; written and read back."""
+    ctx = context(spark, data_dir)
+    moved = ctx.clean(LOOKUP_TASKS_PER_CORE).withColumn("r_mpc", CO.comoving_distance(F.col("z_true"), h0, omega_m))
+    rows = FX.add_fluxes(moved, ctx.setup(), z_10pc=h0 * 1e-5 / C_KM_S)
+    return jobs.stored_result(ctx.inputs, rows, ctx.out_dir("other_cosmology"), f"cosmology|{h0}|{omega_m}")
+
+
+def catalog_change_feed(spark: SparkSession, data_dir: str, since: str = "2026-05-18 00:00:00") -> DataFrame:
+    """Galaxies added, changed or withdrawn by deliveries from `since` (UTC) on, with
+    their fluxes; written and read back."""
+    ctx = context(spark, data_dir)
+    rows = FX.add_fluxes(CT.changed_galaxies(ctx.inputs.deliveries, since), ctx.setup())
+    first = ["gal_id", "change"]
+    return jobs.stored_result(ctx.inputs, rows.select(*first, *[c for c in rows.columns if c not in first]), ctx.out_dir("change_feed"), f"changes|{since}")
+
+
 def number_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return RP.number_counts(ctx.enriched(), ctx.setup().app_bands)
+    return RP.number_counts(ctx.enriched(*ctx.setup().app_bands), ctx.setup().app_bands)
 
 
 def pixel_number_density(spark: SparkSession, data_dir: str, order: int = 6) -> DataFrame:
@@ -358,7 +384,7 @@ def luminosity_function(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def magnitude_limited_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.magnitude_limited_sample(context(spark, data_dir).enriched(), "cam_i", 24.0)
+    return RP.magnitude_limited_sample(context(spark, data_dir).enriched("cam_i"), "cam_i", 24.0)
 
 
 def brightest_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -367,7 +393,7 @@ def brightest_per_band(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def colour_redshift_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.colour_redshift_summary(context(spark, data_dir).enriched())
+    return RP.colour_redshift_summary(context(spark, data_dir).enriched("cam_g", "cam_r"))
 
 
 def approx_magnitude_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -382,11 +408,11 @@ def band_flux_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def pixel_band_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
-    return RP.pixel_band_summary(ctx.enriched(), ctx.setup().app_bands)
+    return RP.pixel_band_summary(ctx.enriched(*ctx.setup().app_bands), ctx.setup().app_bands)
 
 
 def halo_flux_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.halo_flux_totals(context(spark, data_dir).enriched())
+    return RP.halo_flux_totals(context(spark, data_dir).enriched(REF_BAND))
 
 
 def catalog_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -395,7 +421,7 @@ def catalog_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def anchor_closure_check(spark: SparkSession, data_dir: str) -> DataFrame:
-    return RP.anchor_closure_check(context(spark, data_dir).enriched())
+    return RP.anchor_closure_check(context(spark, data_dir).enriched(f"{REF_BAND}_abs"))
 
 
 # ----------------------------------------------------------- exact route

@@ -95,6 +95,17 @@ def write_marker(spark: SparkSession, path: str, text: str = "") -> None:
     out.close()
 
 
+def write_file(spark: SparkSession, path: str, data: bytes) -> None:
+    """Write a file whole: under another name first, so a stopped write leaves nothing at `path`."""
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    part = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(f"{path}.{uuid.uuid4().hex}")
+    fs = target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = fs.create(part, True)
+    out.write(bytearray(data))
+    out.close()
+    fs.rename(part, target)
+
+
 def read_marker(spark: SparkSession, path: str) -> str | None:
     """Content of a marker file, or None when it does not exist."""
     if not path_exists(spark, path):
