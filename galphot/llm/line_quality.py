@@ -6,8 +6,9 @@ licence notes, standing headers. A document that holds too few words besides suc
 lines is depleted and rejected.
 
 Copies of one document are no different documents. So a document is counted by a
-companion of the line, the least hash among its other lines: copies share it, while
-documents that have only the boilerplate in common don't.
+companion of the line: the least hash among its lines that few documents have, or, where
+it has none, among all its other lines. Copies share it, while documents that have only
+boilerplate in common don't, however many lines of it.
 
 Everything is built of SQL functions. Only hashes and counts are shuffled, and each
 count is summed within tasks first, so a line that a third of all documents share is
@@ -116,19 +117,31 @@ def profiles(docs: DataFrame, key: str = "doc_id", host: str = "source", text: s
         F.col("p.parts.words.repeated").alias("n_repeat_words"), "p.parts.lines")
 
 
-def document_lines(profile: DataFrame) -> DataFrame:
-    """(doc_id, host, line, words, companion) per distinct line of every document."""
-    least = F.slice(F.sort_array(F.col("lines.line")), 1, 2)
-    return profile.select("doc_id", "host", least.alias("least"), F.inline("lines")).withColumn(
-        "companion", F.when(F.col("line") != F.col("least")[0], F.col("least")[0]).otherwise(F.get("least", F.lit(1)))).drop("least")
+def shared_lines(profile: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(doc_id, host, shared, own, least), stored, per document with lines that stand in more
+    than `max_documents` documents of its host, copies included: `shared` has these lines, `own`
+    is the least hash among its other lines, and `least` has the two least hashes of `shared`."""
+    lines = profile.select("doc_id", "host", F.inline("lines"))
+    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
+    found = _among(lines, common).groupBy(F.col("doc_id").alias("k"), F.col("host").alias("h")).agg(F.collect_set(F.struct("line", "words")).alias("shared"))
+    rows = profile.select("doc_id", "host", F.col("lines.line").alias("all")).join(found, F.col("doc_id").eqNullSafe(F.col("k")) & F.col("host").eqNullSafe(F.col("h")))
+    return stored(rows.select("doc_id", "host", "shared", F.array_min(F.array_except("all", "shared.line")).alias("own"),
+                              F.slice(F.sort_array("shared.line"), 1, 2).alias("least")), "shared-lines")
 
 
-def boilerplate(lines: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
+    """The rows of `lines` whose host and line are in `chosen`."""
+    chosen = chosen.select(F.col("host").alias("h"), F.col("line").alias("l"))
+    return lines.join(chosen, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")), "left_semi")
+
+
+def boilerplate(profile: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
     """(doc_id, frequent, frequent_words): the boilerplate lines of each document that has any."""
-    counts = lines.groupBy("host", "line", "companion").agg(F.lit(1).alias("one")).groupBy("host", "line").agg(F.count("*").alias("n"))
-    frequent = counts.filter(F.col("n") > max_documents).select(F.col("host").alias("h"), F.col("line").alias("l"))
-    found = lines.join(frequent, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")), "left_semi")
-    own = found.groupBy("doc_id").agg(F.collect_set(F.struct("line", "words")).alias("own"))
+    lines = shared_lines(profile, max_documents).select("doc_id", "host", "own", "least", F.inline("shared"))
+    other = F.when(F.col("line") != F.col("least")[0], F.col("least")[0]).otherwise(F.get("least", F.lit(1)))
+    companions = lines.groupBy("host", "line", F.coalesce("own", other).alias("companion")).agg(F.lit(1).alias("one"))
+    frequent = companions.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
+    own = _among(lines, frequent).groupBy("doc_id").agg(F.collect_set(F.struct("line", "words")).alias("own"))
     return own.select("doc_id", F.col("own.line").alias("frequent"),
                       F.aggregate("own", F.lit(0).cast("bigint"), lambda a, x: a + x["words"]).alias("frequent_words"))
 
@@ -137,7 +150,7 @@ def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
           min_own_words: int = MIN_OWN_WORDS) -> DataFrame:
     """Per row of `docs`: doc_id, its statistics, base_failed, frequent_words, kept."""
     stats = profiles(docs, key, host, text)
-    shared = boilerplate(document_lines(stats), max_documents).withColumnRenamed("doc_id", "k")
+    shared = boilerplate(stats, max_documents).withColumnRenamed("doc_id", "k")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     depleted = F.col("n_words") - F.col("frequent_words") < min_own_words
     return stats.drop("host", "lines").join(shared, F.col("doc_id").eqNullSafe(F.col("k")), "left").drop("k").withColumn(

@@ -115,6 +115,14 @@ def test_boilerplate_lines_are_removed_and_depleted_documents_go(spark):
     assert line_quality.clean(docs.filter("false")).count() == 0
 
 
+def test_boilerplate_of_many_lines_is_found_whole(spark):
+    shared = [f"shared line {k}" for k in range(20)]
+    rows = [(i, "\n".join([*shared, " ".join(f"own{i}x{j}" for j in range(30))]), "a") for i in range(200)]
+    rows += [(200 + i, "\n".join(f"copied line {k}" for k in range(20)), "a") for i in range(40)]
+    got = line_quality.judge(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).collect()
+    assert {r["doc_id"]: r["frequent_words"] for r in got} == {i: 60 if i < 200 else 0 for i in range(240)}
+
+
 # ------------------------------------------------------------ secrets
 
 def brute_spans(text):
