@@ -34,6 +34,8 @@ MAX_REPEATED_PERCENT = 30
 MAX_DOCUMENTS = 10
 #: A document with fewer words of its own than this is depleted.
 MIN_OWN_WORDS = 5
+#: A document that passes keeps its boilerplate if that is at least this part of its words.
+WHOLE_PERCENT = 80
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -159,8 +161,13 @@ def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str
 
 
 def clean(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The documents that pass, without their boilerplate lines; same columns as `docs`."""
-    passed = judge(docs, key, host, text, max_documents).filter("kept").select(F.col("doc_id").alias("_key"), F.col("frequent").alias("_frequent")).dropDuplicates(["_key"])
+    """The documents that pass, without their boilerplate lines; same columns as `docs`.
+
+    A document that is nearly all boilerplate stays whole: it is most likely one of many
+    edited copies, of which a search for near-duplicates can keep one only if it sees them intact.
+    """
+    lines = F.when(100 * F.col("frequent_words") < WHOLE_PERCENT * F.col("n_words"), F.col("frequent"))
+    passed = judge(docs, key, host, text, max_documents).filter("kept").select(F.col("doc_id").alias("_key"), lines.alias("_frequent")).dropDuplicates(["_key"])
     kept_lines = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains("_frequent", line_hash(words_of(line))))
     new = F.when(F.col("_frequent").isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
     return docs.join(passed, F.col(f"`{key}`").eqNullSafe(F.col("_key"))).withColumn(text, new).select(docs.columns)

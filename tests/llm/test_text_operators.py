@@ -123,6 +123,19 @@ def test_boilerplate_of_many_lines_is_found_whole(spark):
     assert {r["doc_id"]: r["frequent_words"] for r in got} == {i: 60 if i < 200 else 0 for i in range(240)}
 
 
+def test_many_edited_copies_stay_whole(spark):
+    """Each copy has another word in one of its ten lines."""
+    def copy(i):
+        lines = [[f"l{k}w{j}" for j in range(12)] for k in range(10)]
+        lines[i % 10][i % 12] = f"edit{i}"
+        return "\n".join(map(" ".join, lines))
+
+    rows = [(i, copy(i), "a") for i in range(300)]
+    cleaned = line_quality.clean(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).cache()
+    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {i: t for i, t, _ in rows}
+    assert near_dup.near_duplicates(cleaned).filter("kept").count() == 1
+
+
 # ------------------------------------------------------------ secrets
 
 def brute_spans(text):
