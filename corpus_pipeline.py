@@ -47,8 +47,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every text."""
-    return codec.encode_column(docs, default_model()).withColumn("n_tokens", F.size("token_ids"))
+    """Token ids of every text, in the order of the mix, which `training_order` keeps."""
+    return codec.encode_column(mixing.in_file_order(docs), default_model()).withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [

@@ -10,8 +10,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from galphot.llm import line_quality, mixing, near_dup, queries, quality_classifier, secrets, syncmers
-from galphot.llm.components import connected_components
+from galphot.llm.components import connected_components, stored
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -225,6 +226,15 @@ def test_mixed_documents_follow_the_curriculum(sample_docs):
     assert mixed.count() == plan.agg(F.sum("copies")).first()[0]
 
 
+def test_tokens_keep_the_order_of_the_mix(spark):
+    """The mix lies in files of rising size, which Spark reads largest first."""
+    rows = [(i, "word " * (1 + i)) for i in range(400)]
+    mix = spark.createDataFrame(rows, "doc_id bigint, text string").repartitionByRange(7, "doc_id").sortWithinPartitions("doc_id")
+    tokens = stored(corpus_pipeline.tokenize(spark, stored(mix, "mix-test"), ""), "mix-test")
+    assert [r["doc_id"] for r in tokens.orderBy("training_order").collect()] == list(range(400))
+    assert tokens.select("training_order").distinct().count() == 400
+
+
 # ------------------------------------------------------------ fingerprints
 
 @pytest.mark.parametrize("which", ["sample_docs", "odd_docs"])
