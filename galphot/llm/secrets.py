@@ -41,9 +41,17 @@ BASE_RULES = (
     Rule("access", r"AKIA[A-Z0-9]+", 0, 20),
     Rule("hex", r"[0-9a-f]+", 0, 24),
 )
+#: A key from its first line through its last one. Where that is missing, through the headers
+#: and base64 lines that follow; line breaks may be escaped, quoted or replaced by spaces.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY-----(?:"
+    r"(?:(?!-----BEGIN )[\s\S]){0,32768}?-----END [A-Z ]*PRIVATE KEY-----"
+    r"|(?:(?:\\[nr]|[\s>#*|\"'+,])*(?:Proc-Type|DEK-Info):(?:(?!\\[nr])[^\r\n])*)*"
+    r"(?:(?:(?:\\[nr]|[\s>#*|\"'+,])*[A-Za-z0-9+/=]{16,})+(?:(?:\\[nr]|[\s>#*|\"'+,])+[A-Za-z0-9+/]+=*(?![^\s\\\"']))?)?)"
+)
 #: Credentials with a fixed form of their own.
 MORE_RULES = (
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
+    Rule("private_key", PRIVATE_KEY),
     Rule("github", r"gh[oprsu]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abeoprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),

@@ -181,6 +181,26 @@ def test_redaction(spark, odd_docs, no_docs):
     assert secrets.redact(no_docs).count() == 0 == secrets.scan(no_docs).count()
 
 
+def test_private_keys_are_redacted_whole(spark):
+    # Made up for the test: no real keys.
+    body = ["MIIEow" + "aB3/" * 14 + "+9", "Zy8x" * 16, "Qk1=="]
+    first, last = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+    texts = {
+        "\n".join(["see", first, *body, last, "and more"]): "see\n[SECRET]\nand more",
+        "\r\n".join(["see", first, "Proc-Type: 4,ENCRYPTED", "DEK-Info: AES-128-CBC,00FF", "", *body]): "see\r\n[SECRET]",
+        "\n".join(["see", first, *body, "", "The text goes on."]): None,
+        '{"key": "' + "\\n".join([first, *body, last]) + '\\n"}': '{"key": "[SECRET]\\n"}',
+        '{"key": "' + "\\n".join([first, *body]) + '"}': '{"key": "[SECRET]"}',
+        "\n".join([first, *body[:2], first, *body, last, "end"]): "[SECRET]\n[SECRET]\nend",
+        f"{first} opens a key file.": "[SECRET] opens a key file.",
+    }
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = [r["text"] for r in secrets.redact(docs).orderBy("doc_id").collect()]
+    assert not any(line in text for text in got for line in body)
+    assert got[2].startswith("see\n[SECRET]") and got[2].endswith("The text goes on.")
+    assert all(want in (None, text) for text, want in zip(got, texts.values()))
+
+
 # ------------------------------------------------------------ mix of sources
 
 def test_targets_share_the_excess(spark):
