@@ -8,6 +8,10 @@ gives an open block the label of the nearest decided block, first right within i
 section of the page, then in sections inside it, then within the sections around it. Text inside <article> or
 <main> counts as decided if nothing near it is.
 
+A class, id or role can name a container of no article text, but also describe the page
+(`has-sidebar`). So it excludes no element that holds an <article> or <main>, or most of
+the page's text, unless it names a container and there is article text outside it.
+
 Defined results: a NULL or empty page, or one without article text, gives ''.
 Unclosed tags, stray closing tags and unclosed comments are read as browsers do
 as far as the standard library's tokeniser goes. Repeated rows give repeated results.
@@ -61,20 +65,25 @@ LONG_WORDS, SHORT_WORDS, STOP_SHARE, LINK_SHARE = 25, 10, 0.2, 0.5
 
 
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, innermost section, excluded, in article)."""
+    """Collects (text, linked characters, innermost section, excluded, in article, named), where
+    `named` has the numbers of the elements around it that a class, id or role may exclude."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool]] = [("", 0, False, False)]  # tag, section, excluded, in article
+        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]  # tag, section, excluded, in article, named
         self.parent = [-1]
         self.links, self.linked, self.parts = 0, 0, []
-        self.blocks: list[tuple[str, int, int, bool, bool]] = []
+        self.blocks: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = []
+        self.containers: list[bool] = []  # of each named element: whether a name starts with the excluding word
+        self.wrappers: set[int] = set()  # named elements that hold an article
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, section, excluded, article = self.open[-1]
-            self.blocks.append((text, self.linked, section, excluded, article))
+            _, section, excluded, article, named = self.open[-1]
+            if article and any(x[0] == "h1" for x in self.open):
+                named = ()
+            self.blocks.append((text, self.linked, section, excluded, article, named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -85,12 +94,17 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.parts.append("\n")
             return
-        roles = {w for k, v in attrs if v and k in ("class", "id", "role") for w in re.split(r"[^a-z]+", v.lower())}
-        other = not roles.isdisjoint(OTHER_ROLES) and tag not in ("html", "body", "article", "main")
+        names = [re.split(r"[^a-z]+", name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
+        if self.open[-1][3]:  # an article's header holds its heading
+            names = [[w for w in name if w != "header"] for name in names]
+        other = any(not OTHER_ROLES.isdisjoint(name) for name in names) and tag not in ("html", "body", "article", "main")
+        if self.open[-1][3] and re.fullmatch("h[1-6]", tag):
+            other = False
+        container = any(name and name[0] in OTHER_ROLES for name in names)
         if tag in INLINE:
             if other:
                 self.end_block()
-                self.push(tag, True)
+                self.push(tag, False, other, container)
             return
         self.end_block()
         last = self.open[-1][0]
@@ -98,14 +112,19 @@ class _Blocks(HTMLParser):
             self.open.pop()
         if tag in VOID:
             return
-        self.push(tag, other or tag in EXCLUDED and not (tag == "header" and self.open[-1][3]))
-
-    def push(self, tag: str, excluded: bool) -> None:
-        _, section, above, article = self.open[-1]
+        self.push(tag, tag in EXCLUDED and not (tag == "header" and self.open[-1][3]), other, container)
+
+    def push(self, tag: str, excluded: bool, other: bool, container: bool) -> None:
+        _, section, above, article, named = self.open[-1]
+        if tag in ARTICLE:
+            self.wrappers.update(named)
+        if other:
+            named += (len(self.containers),)
+            self.containers.append(container)
         if tag not in SELF_ENDING and not re.fullmatch("h[1-6]", tag):
             self.parent.append(section)
             section = len(self.parent) - 1
-        self.open.append((tag, section, above or excluded, article or tag in ARTICLE))
+        self.open.append((tag, section, above or excluded, article or tag in ARTICLE, named))
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -140,13 +159,32 @@ def _first_pass(text: str, linked: int, excluded: bool, article: bool) -> bool |
     return None if article or len(words) < LONG_WORDS or stops else False
 
 
+def _excluded(parser: _Blocks) -> list[tuple[str, int, int, bool, bool]]:
+    """The parser's blocks, with what a class, id or role excludes marked as excluded."""
+    blocks = parser.blocks
+    believed = set(range(len(parser.containers))) - parser.wrappers
+    if believed and any(b[5] for b in blocks):
+        held = dict.fromkeys(believed, 0)
+        total = 0
+        for text, linked, _, excluded, _, named in blocks:
+            if not excluded and linked <= LINK_SHARE * len(text):
+                total += len(text)
+                for i in believed.intersection(named):
+                    held[i] += len(text)
+        for i in [i for i in believed if 2 * held[i] > total]:
+            outside = (b for b in blocks if i not in b[5] and believed.isdisjoint(b[5]))
+            if not any(b[4] and not b[3] or parser.containers[i] and _first_pass(*b[:2], b[3], b[4]) for b in outside):
+                believed.discard(i)
+    return [(text, linked, section, excluded or not believed.isdisjoint(named), article) for text, linked, section, excluded, article, named in blocks]
+
+
 def main_blocks(html: str | None) -> list[str]:
     """The article's blocks in page order."""
     parser = _Blocks()
     parser.feed(html or "")
     parser.close()
     parser.end_block()
-    blocks = parser.blocks
+    blocks = _excluded(parser)
     first = [_first_pass(text, linked, excluded, article) for text, linked, _, excluded, article in blocks]
     # Per section, the decided blocks right in it, and those in it or in sections below it.
     own: dict[int, list[int]] = {}

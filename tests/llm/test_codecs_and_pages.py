@@ -86,6 +86,9 @@ PAGES = {
     "<article><p>1 &lt; 2 &#233;&#x1F600;</p><div class='cookie-notice'>We use the cookies</div></article>": "1 < 2 é\U0001f600",
     f"<head><title>T</title><body><article><p>{ARTICLE}</article>": ARTICLE,  # a head left open
     f"<article><p class=promo>Buy it now<div><p>{ARTICLE}</div></article>": ARTICLE,  # a paragraph left open
+    f"<div class='content has-sidebar'><h1>Title</h1><p>{ARTICLE}</p></div><footer>x</footer>": f"Title {ARTICLE}",
+    f"<div id=page class=no-comments><nav>Home</nav><article><div class=entry-header><h1>Title</h1></div><p>{ARTICLE}</p></article><div class=comments><p>{ARTICLE * 3}</p></div></div>": f"Title {ARTICLE}",
+    f"<div><p>{ARTICLE}</p></div><div class=comments><p>{ARTICLE}</p><p>{ARTICLE}</p></div>": ARTICLE,  # more comments than text
     "": "",
     None: "",
     "<": "",
