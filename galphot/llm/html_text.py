@@ -12,6 +12,9 @@ A class, id or role can name a container of no article text, but also describe t
 (`has-sidebar`). So it excludes no element that holds an <article> or <main>, or most of
 the page's text, unless it names a container and there is article text outside it.
 
+Where a page has hardly any known stop word, it is in another language, and long blocks
+are decided by their length and links alone.
+
 Defined results: a NULL or empty page, or one without article text, gives ''.
 Unclosed tags, stray closing tags and unclosed comments are read as browsers do
 as far as the standard library's tokeniser goes. Repeated rows give repeated results.
@@ -62,6 +65,8 @@ related reply replies respond search share sharing sidebar signup skip social sp
 widget widgets""".split())
 
 LONG_WORDS, SHORT_WORDS, STOP_SHARE, LINK_SHARE = 25, 10, 0.2, 0.5
+#: A page with a smaller share of stop words is in another language. Characters that count as a word there.
+KNOWN_SHARE, WORD_LENGTH = 0.03, 6
 
 
 class _Blocks(HTMLParser):
@@ -148,12 +153,19 @@ class _Blocks(HTMLParser):
             self.linked += len("".join(data.split()))
 
 
-def _first_pass(text: str, linked: int, excluded: bool, article: bool) -> bool | None:
-    """True: article text; False: not; None: open."""
+def _stop_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in words)
+
+
+def _first_pass(text: str, linked: int, excluded: bool, article: bool, known: bool = True) -> bool | None:
+    """True: article text; False: not; None: open. `known`: the page's language has stop words here."""
     words = text.split()
     if excluded or linked > LINK_SHARE * sum(map(len, words)):
         return False
-    stops = sum(w.strip(".,;:!?\"'()").lower() in STOP_WORDS for w in words) / len(words)
+    if not known:
+        length = max(len(words), sum(map(len, words)) // WORD_LENGTH)  # some languages have no spaces
+        return True if length >= (SHORT_WORDS if article else LONG_WORDS) else None
+    stops = _stop_words(words) / len(words)
     if len(words) >= SHORT_WORDS and stops >= STOP_SHARE and (article or len(words) >= LONG_WORDS):
         return True
     return None if article or len(words) < LONG_WORDS or stops else False
@@ -186,6 +198,10 @@ def main_blocks(html: str | None) -> list[str]:
     parser.end_block()
     blocks = _excluded(parser)
     first = [_first_pass(text, linked, excluded, article) for text, linked, _, excluded, article in blocks]
+    if True not in first:
+        words = [w for text, _, _, excluded, _ in blocks if not excluded for w in text.split()]
+        if _stop_words(words) < KNOWN_SHARE * len(words):
+            first = [_first_pass(text, linked, excluded, article, False) for text, linked, _, excluded, article in blocks]
     # Per section, the decided blocks right in it, and those in it or in sections below it.
     own: dict[int, list[int]] = {}
     decided: dict[int, list[int]] = {}

@@ -76,6 +76,8 @@ def test_token_column_round_trip(odd_docs, no_docs):
 # ------------------------------------------------------------ page text
 
 ARTICLE = "This is the first paragraph of the article and it is long enough to be read as text on its own by the rules of the first pass."
+RUSSIAN = "Это первый абзац статьи, " + "он достаточно длинный для чтения " * 5 + "и без ссылок."
+CHINESE = "这是文章的第一段文字" * 20
 PAGES = {
     f"<html><head><title>T</title><script>var t='</p>';</script><style>p{{}}</style></head><body><nav><a href=/>Home</a></nav><div class='ad'>Buy the best of all!</div>"
     f"<article><h1>A &amp; B&nbsp;title</h1><p><b>{ARTICLE}<br>more<p>Short.</p></article><footer>&copy; us</footer>": f"A & B title {ARTICLE} more Short.",
@@ -89,6 +91,8 @@ PAGES = {
     f"<div class='content has-sidebar'><h1>Title</h1><p>{ARTICLE}</p></div><footer>x</footer>": f"Title {ARTICLE}",
     f"<div id=page class=no-comments><nav>Home</nav><article><div class=entry-header><h1>Title</h1></div><p>{ARTICLE}</p></article><div class=comments><p>{ARTICLE * 3}</p></div></div>": f"Title {ARTICLE}",
     f"<div><p>{ARTICLE}</p></div><div class=comments><p>{ARTICLE}</p><p>{ARTICLE}</p></div>": ARTICLE,  # more comments than text
+    f"<div><p>{RUSSIAN}</p><p>{RUSSIAN}</p></div><div class=menu>Меню</div>": f"{RUSSIAN} {RUSSIAN}",
+    f"<div><p>{CHINESE}</p></div><nav>首页</nav>": CHINESE,
     "": "",
     None: "",
     "<": "",
