@@ -1,7 +1,8 @@
 """Named queries over text tables: each takes (spark, data_dir) and returns a DataFrame.
 
 `data_dir` holds `documents` (doc_id, text, lang, source, n_chars), `labels` (doc_id,
-quality, ...) and `pages` (page_id, url, html) as `<name>.parquet`.
+quality, ...), `pages` (page_id, url, html) and `embeddings` (vec_id, embedding, label) as
+`<name>.parquet`.
 """
 
 from __future__ import annotations
@@ -11,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galphot.llm import html_text, line_quality, mixing, near_dup, quality_classifier, secrets, syncmers, warc
+from galphot.llm import exact_dedup, hard_negatives, html_text, line_quality, mixing, near_dup, quality_classifier, secrets, syncmers, warc, whitening
 from galphot.llm import sentencepiece_codec as codec
 from galphot.session import fresh_dir, read_table
 
@@ -95,3 +96,22 @@ def fingerprints(spark: SparkSession, data_dir: str) -> DataFrame:
         syncmers.as_text(F.col("prints")).alias("fingerprint"), syncmers.as_text(F.col("edited_prints")).alias("edited_fingerprint"),
         syncmers.likeness(F.col("prints"), F.col("edited_prints")).alias("near_edited"),
         syncmers.likeness(F.col("prints"), F.col("next_prints")).alias("near_next"))
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which of equal documents stays, by an index of text digests that starts with this table."""
+    found = exact_dedup.find_duplicates(read_table(spark, data_dir, "documents"), fresh_dir(spark, "digest-index"))
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def mined_negatives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hard negatives for every fiftieth vector. Every seventh counts under the next label, so
+    that some near neighbours have another label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(read_table(spark, data_dir, "embeddings"), F.col("id") % 50 == 0, label=label)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The eight strongest whitened components of every vector."""
+    found = whitening.whitened_vectors(read_table(spark, data_dir, "embeddings"))
+    return found.select(F.col("id").alias("vec_id"), "component", "n", F.col("deviation").try_cast("bigint").alias("deviation"), "whitened", "explained", "identity_error")
