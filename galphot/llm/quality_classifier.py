@@ -7,9 +7,10 @@ shouting, symbol noise and tables are recognised with words never seen before. A
 pair of equal words is one feature of its own. Each feature is hashed to one of
 2**BITS weights; a document is the sparse vector of its feature frequencies.
 
-Training uses a sample of the labelled rows, bounded by `max_rows`. The sample is
-dealt to `shards` learners, each of which runs FTRL over its rows; their weights
-are averaged. What reaches the driver is one weight vector per shard.
+Training uses a sample of the labelled documents, bounded by `max_rows` and chosen by their
+keys alone, so only the texts chosen are moved. The sample is dealt to `shards` learners,
+each a task of its own that runs FTRL over its rows; their weights are averaged. What
+reaches the driver is one weight vector per shard.
 
 A text without words is scored by the bias alone. NULL texts count as empty,
 rows with a NULL label or key are not learned from.
@@ -90,20 +91,23 @@ def ftrl(rows: list[tuple[np.ndarray, np.ndarray]], labels: np.ndarray, passes:
     return weights(slice(None))
 
 
-def train(labelled: DataFrame, max_rows: int = MAX_TRAINING_ROWS, shards: int = SHARDS, passes: int = PASSES,
+def train(docs: DataFrame, labels: DataFrame, max_rows: int = MAX_TRAINING_ROWS, shards: int = SHARDS, passes: int = PASSES,
           text: str = "text", label: str = "label", key: str = "doc_id") -> np.ndarray:
-    """Fit the weights on at most `max_rows` labelled rows, chosen by a hash of the key."""
+    """Fit the weights on at most `max_rows` of the documents that `labels` has, chosen by a hash of the key."""
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
-        rows = rows.sort_values("order")
+        rows = rows.sort_values(["order", "label", "text"])
         w = ftrl(list(features(rows["text"].tolist())), rows["label"].to_numpy(float), passes)
         return pd.DataFrame({"n": [len(rows)], "weights": [w.astype(np.float32).tobytes()]})
 
-    ship_package(labelled.sparkSession)
-    order = F.xxhash64(F.col(key), F.lit(7))
-    sample = labelled.select(F.col(text).alias("text"), F.col(label).cast("double").alias("label"), order.alias("order"), F.col(key).alias("key")).filter(
-        "label IS NOT NULL AND key IS NOT NULL").drop("key").orderBy("order").limit(max_rows)
-    got = sample.groupBy(F.pmod("order", F.lit(shards)).alias("shard")).applyInPandas(learn, "n long, weights binary").collect()
+    ship_package(docs.sparkSession)
+    texts = docs.select(F.col(key).alias("key"), F.col(text).cast("string").alias("text"))
+    known = labels.select(F.col(key).alias("key"), F.col(label).cast("double").alias("label")).filter("key IS NOT NULL AND label IS NOT NULL")
+    order = F.xxhash64("key", F.lit(7))
+    sample = known.join(texts.select("key"), "key", "left_semi").select("key", "label", order.alias("order")).orderBy("order", "label").limit(max_rows)
+    # The sample's keys are few by its bound, so the texts are found where they lie.
+    chosen = texts.join(F.broadcast(sample), "key").withColumn("shard", F.pmod("order", F.lit(shards)))
+    got = chosen.repartitionByRange(shards, "shard").groupBy("shard").applyInPandas(learn, "n long, weights binary").collect()
     if not got:
         return np.zeros((1 << BITS) + 1, np.float32)
     vectors = np.stack([np.frombuffer(r["weights"], np.float32) for r in got])

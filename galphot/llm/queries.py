@@ -39,7 +39,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     labels = read_table(spark, data_dir, "labels").select("doc_id", F.col("quality").alias("label")).filter(~held_out)
-    weights = quality_classifier.train(docs.join(labels, "doc_id"))
+    weights = quality_classifier.train(docs, labels)
     return quality_classifier.score(docs, weights).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= PREDICT_AT).cast("int").alias("predicted"))
 

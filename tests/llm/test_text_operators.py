@@ -312,10 +312,10 @@ def test_classifier_on_held_out_labels(spark, sf001):
 
 
 def test_classifier_on_odd_rows(odd_docs, no_docs):
-    weights = quality_classifier.train(odd_docs.withColumn("label", F.when(F.col("doc_id") % 2 == 0, 1)))
+    weights = quality_classifier.train(odd_docs, odd_docs.select("doc_id", F.when(F.col("doc_id") % 2 == 0, 1).alias("label")))
     rows = quality_classifier.score(odd_docs, weights).collect()
     assert len(rows) == odd_docs.count() and all(0 <= r["score"] <= 1 for r in rows)
-    assert quality_classifier.score(no_docs, quality_classifier.train(no_docs.withColumn("label", F.lit(1)))).count() == 0
+    assert quality_classifier.score(no_docs, quality_classifier.train(no_docs, no_docs.select("doc_id", F.lit(1).alias("label")))).count() == 0
 
 
 def test_edited_digest(spark, sf0001):
