@@ -6,10 +6,37 @@ lambda_i = GRID_START + i * GRID_STEP, i = 0 .. GRID_N - 1 (600 to 23,999 Angstr
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+from functools import cached_property
+
+import numpy as np
+
+
+@dataclass(frozen=True)
+class WavelengthGrid:
+    """Evenly spaced wavelengths (Angstrom) that curves are resampled onto and integrated over."""
+
+    start: float
+    step: float
+    n: int
+
+    @cached_property
+    def wavelengths(self) -> np.ndarray:
+        return self.start + self.step * np.arange(self.n, dtype=np.float64)
+
+    @cached_property
+    def weights(self) -> np.ndarray:
+        """Trapezoid weights."""
+        out = np.full(self.n, self.step)
+        out[0] = out[-1] = 0.5 * self.step
+        return out
+
+
 # Common wavelength grid (Angstrom).
 GRID_START = 600.0
 GRID_STEP = 1.0
 GRID_N = 23400
+COMMON_GRID = WavelengthGrid(GRID_START, GRID_STEP, GRID_N)
 
 # Speed of light in Angstrom per second and in km per second.
 C_ANGSTROM_S = 2.99792458e18

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from galphot.constants import AB_ZERO_POINT, GRID_N, GRID_START, GRID_STEP
+from galphot.constants import AB_ZERO_POINT, COMMON_GRID, GRID_N, GRID_STEP, WavelengthGrid
 
 # White space at either end, Unicode spaces (such as U+00A0) included.
 _EDGE_SPACE = r"^[\s\p{Z}]+|[\s\p{Z}]+$"
@@ -28,9 +28,9 @@ def ab_mag(flux: Column) -> Column:
     return F.when(f > 0, -2.5 * F.log10(f) - AB_ZERO_POINT)
 
 
-def grid_wavelength(i: Column) -> Column:
+def grid_wavelength(i: Column, grid: WavelengthGrid = COMMON_GRID) -> Column:
     """Wavelength of common-grid sample i."""
-    return F.lit(GRID_START) + i.cast("double") * F.lit(GRID_STEP)
+    return F.lit(grid.start) + i.cast("double") * F.lit(grid.step)
 
 
 def trapezoid_weight(i: Column) -> Column:

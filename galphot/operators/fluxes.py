@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from galphot.constants import ANCHOR_MAG, Z_10PC
 from galphot.functions.columns import nan_to_null, pow10
 from galphot.operators.axes import GridAxes
-from galphot.operators.grid import looked_up, lookup_udf
+from galphot.operators.grid import StoredGrid, looked_up, lookup_udf
 from galphot.operators.resample import expand_list, filter_weights, resample
 
 # Most redshift nodes of the IGM table that are packed and broadcast to the
@@ -92,8 +92,9 @@ def igm_table(band_table: DataFrame, bands: list[str]) -> IgmTable:
     n_z = band_table.select("z").distinct().count()
     if n_z > MAX_IGM_Z_NODES:
         raise ValueError(f"IGM table has {n_z} redshifts; at most {MAX_IGM_Z_NODES} are broadcast")
+    if not n_z:
+        raise ValueError("the table of intergalactic transmission is empty")
     z_nodes = tuple(sorted(r["z"] for r in band_table.select("z").distinct().collect()))
-    pos = {b: i for i, b in enumerate(bands)}
     w = Window.orderBy("z")
     packed = band_table.groupBy("z").agg(
         F.map_from_entries(F.collect_list(F.struct("band", "factor"))).alias("m")
@@ -104,15 +105,18 @@ def igm_table(band_table: DataFrame, bands: list[str]) -> IgmTable:
     )
     nxt = by_k.select((F.col("k") - 1).alias("k"), F.col("f").alias("f_hi"))
     pairs = by_k.join(nxt, "k").select("k", F.col("f").alias("f_lo"), "f_hi")
-    del pos
+    if n_z == 1:  # one factor for every redshift
+        pairs = by_k.select("k", F.col("f").alias("f_lo"), F.col("f").alias("f_hi"))
     return IgmTable(pairs, z_nodes, bands)
 
 
 def axis_cell(x: Column, nodes: tuple[float, ...]) -> tuple[Column, Column]:
     """(k, t) of x on a sorted axis: k = largest index with v_k <= x clamped to
     [0, n-2], t = (x - v_k)/(v_{k+1} - v_k). Uniform axes use arithmetic, other
-    axes count the nodes at or below x."""
+    axes count the nodes at or below x. An axis of one node has one cell."""
     n = len(nodes)
+    if n == 1:
+        return F.when(x.isNotNull(), F.lit(0)), x * 0.0
     v = F.array(*[F.lit(float(a)) for a in nodes])
     step = (nodes[-1] - nodes[0]) / (n - 1)
     uniform = all(abs(nodes[i] - (nodes[0] + i * step)) <= 1e-9 * max(1.0, abs(nodes[-1])) for i in range(n))
@@ -167,7 +171,7 @@ class FluxSetup:
     abs_bands: list[str]  # sorted
     grid_config: dict[str, str]
     axes: dict[str, GridAxes]
-    paths: dict[str, str]  # band -> stored grid folder
+    paths: dict[str, StoredGrid]
     igm: IgmTable | None
 
     def only(self, *columns: str) -> FluxSetup:

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import io
 import itertools
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -26,13 +27,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from galphot.constants import ANCHOR_FLUX, GRID_N, LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
+from galphot.constants import ANCHOR_FLUX, COMMON_GRID, LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND, WavelengthGrid
 from galphot.functions.columns import nan_to_null
 from galphot.operators.axes import GridAxes
 from galphot.operators.resample import resample_curves
 from galphot.operators.spectral import MAX_LIBRARY_BYTES, CurveArrays, grid_node_fluxes
 from galphot.session import path_exists, ship_package, write_file
 
+
+class StoredGrid(NamedTuple):
+    """A grid's folder, and the fingerprint of what it was built from."""
+
+    path: str
+    fingerprint: str
+
+
 GRID_SCHEMA = T.StructType([
     T.StructField("band", T.StringType()),
     T.StructField("i_sed", T.IntegerType()),
@@ -43,23 +52,23 @@ GRID_SCHEMA = T.StructType([
 ])
 
 
-def curve_arrays(curves: DataFrame) -> CurveArrays:
-    """Dense copies of the curve libraries on the common grid.
+def curve_arrays(curves: DataFrame, grid: WavelengthGrid = COMMON_GRID) -> CurveArrays:
+    """Dense copies of the curve libraries on a wavelength grid.
 
-    The libraries are bounded (curves x 23,400 samples); their size is checked
+    The libraries are bounded (curves x grid samples); their size is checked
     before they are read to the driver for broadcasting.
     """
     counts = curves.groupBy("library").agg(F.count_distinct("curve_key").alias("n")).collect()
     n_curves = sum(r["n"] for r in counts)
-    if n_curves * GRID_N * 8 > MAX_LIBRARY_BYTES:
+    if n_curves * grid.n * 8 > MAX_LIBRARY_BYTES:
         raise ValueError(f"curve libraries too large to ship: {n_curves} curves")
-    pdf = resample_curves(curves).select("library", "curve_key", "i", "value").toPandas()
+    pdf = resample_curves(curves, grid).select("library", "curve_key", "i", "value").toPandas()
     ids = curves.filter(F.col("library") != LIB_FILTERS).select("library", "curve_id").distinct().toPandas()
 
     def numbered(lib: str) -> np.ndarray:
         lib_ids = ids[ids.library == lib].curve_id
         n = int(lib_ids.max()) + 1 if len(lib_ids) else 0
-        arr = np.zeros((n, GRID_N))
+        arr = np.zeros((n, grid.n))
         part = pdf[pdf.library == lib]
         arr[part.curve_key.astype(int).to_numpy(), part.i.to_numpy()] = part.value.to_numpy()
         return arr
@@ -67,11 +76,11 @@ def curve_arrays(curves: DataFrame) -> CurveArrays:
     filters = {}
     band_names = curves.filter(F.col("library") == LIB_FILTERS).select("curve_key").distinct().toPandas().curve_key
     for b in band_names:
-        arr = np.zeros(GRID_N)
+        arr = np.zeros(grid.n)
         part = pdf[(pdf.library == LIB_FILTERS) & (pdf.curve_key == b)]
         arr[part.i.to_numpy()] = part.value.to_numpy()
         filters[b] = arr
-    return CurveArrays(numbered(LIB_TEMPLATES), numbered(LIB_DUST), filters)
+    return CurveArrays(numbered(LIB_TEMPLATES), numbered(LIB_DUST), filters, grid)
 
 
 def combo_table(spark: SparkSession, ax: GridAxes, per_task: int = 24) -> DataFrame:
@@ -132,8 +141,8 @@ def build_grid(spark: SparkSession, lib_bc, ax: GridAxes, bands: list[str],
     return combo_table(spark, ax, per_task).mapInPandas(run, GRID_SCHEMA)
 
 
-def broadcast_library(spark: SparkSession, curves: DataFrame):
-    lib = curve_arrays(curves)
+def broadcast_library(spark: SparkSession, curves: DataFrame, grid: WavelengthGrid = COMMON_GRID):
+    lib = curve_arrays(curves, grid)
     if REF_BAND not in lib.filters:
         raise ValueError(f"reference filter {REF_BAND} is missing")
     return spark.sparkContext.broadcast(lib)
@@ -145,24 +154,23 @@ _SHARED: set[tuple[str, str]] = set()
 _OPEN: dict[str, np.ndarray] = {}
 
 
-def share_grid(spark: SparkSession, path: str, shape: tuple[int, int, int, int]) -> str:
+def share_grid(spark: SparkSession, grid: StoredGrid, shape: tuple[int, int, int, int]) -> str:
     """Hand a stored band grid to the executors as one dense file; returns the file's name.
 
-    The file is made once, beside the stored grid. Spark copies it to each executor,
+    The file is made once, in the grid's folder, and replaced with it. Spark copies it to each executor,
     whose Python workers map it into memory and so share one copy.
     """
-    folder, _ = path.rsplit("/", 1)
-    name = f"_dense-{'-'.join(path.split('/')[-2:]).replace('=', '-')}.npy"
+    name = f"_dense-{grid.path.rsplit('/', 1)[1].replace('=', '-')}-{grid.fingerprint}.npy"
     key = (spark.sparkContext.applicationId, name)
     if key not in _SHARED:
-        if not path_exists(spark, f"{folder}/{name}"):
-            nodes = spark.read.parquet(path).select("i_sed", "i_ext", "i_ebv", "i_z", "flux").toArrow()
+        if not path_exists(spark, f"{grid.path}/{name}"):
+            nodes = spark.read.parquet(grid.path).select("i_sed", "i_ext", "i_ebv", "i_z", "flux").toArrow()
             dense = np.full(shape, np.nan)
             dense[tuple(nodes[c].to_numpy() for c in nodes.column_names[:4])] = nodes["flux"].to_numpy()
             data = io.BytesIO()
             np.save(data, dense)
-            write_file(spark, f"{folder}/{name}", data.getvalue())
-        spark.sparkContext.addFile(f"{folder}/{name}")
+            write_file(spark, f"{grid.path}/{name}", data.getvalue())
+        spark.sparkContext.addFile(f"{grid.path}/{name}")
         _SHARED.add(key)
     return name
 
@@ -201,8 +209,8 @@ def multilinear(grids: list[np.ndarray], axes: list[np.ndarray], coords: list[np
     return out
 
 
-def lookup_udf(paths: list[str], ax: GridAxes, mixed: bool = False):
-    """Pandas UDF: the value of every stored grid, in the order of `paths`, as the
+def lookup_udf(grids: list[StoredGrid], ax: GridAxes, mixed: bool = False):
+    """Pandas UDF: the value of every stored grid, in the order given, as the
     fields of a struct (see `looked_up`).
 
     Arguments: sed, ext, ebv, z. If `mixed`: sed_1, ext_1, ebv_1, sed_2, ext_2, ebv_2,
@@ -211,16 +219,16 @@ def lookup_udf(paths: list[str], ax: GridAxes, mixed: bool = False):
     """
     spark = SparkSession.getActiveSession()
     ship_package(spark)
-    names = [share_grid(spark, p, ax.shape) for p in paths]
+    names = [share_grid(spark, g, ax.shape) for g in grids]
     axes = [np.asarray(ax.axis(a), dtype=np.float64) for a in ("sed", "ext", "ebv", "z_obs")]
     fields = [f"g{i}" for i in range(len(names))]
 
     def lookup(*columns: pd.Series) -> pd.DataFrame:
-        grids = [open_grid(n) for n in names]
+        dense = [open_grid(n) for n in names]
         *own, z = (c.to_numpy(dtype=np.float64, na_value=np.nan) for c in columns)
-        values = multilinear(grids, axes, [*own[:3], z])
+        values = multilinear(dense, axes, [*own[:3], z])
         if mixed:
-            values = own[6] * values + (1.0 - own[6]) * multilinear(grids, axes, [*own[3:6], z])
+            values = own[6] * values + (1.0 - own[6]) * multilinear(dense, axes, [*own[3:6], z])
         return pd.DataFrame(dict(zip(fields, values)))
 
     return F.pandas_udf(lookup, T.StructType([T.StructField(f, T.DoubleType()) for f in fields]))

@@ -11,13 +11,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from galphot.constants import C_ANGSTROM_S, GRID_N, GRID_START, GRID_STEP, LIB_FILTERS, LIB_TEMPLATES
+from galphot.constants import C_ANGSTROM_S, COMMON_GRID, LIB_FILTERS, LIB_TEMPLATES, WavelengthGrid
 from galphot.functions.columns import grid_wavelength, trapezoid_weight
 
 
 def resample(curves: DataFrame, keys: list[str], x: str = "wavelength", y: str = "value",
-             keep_zeros: bool = False) -> DataFrame:
-    """Piecewise-linear resampling of every curve onto the common grid.
+             keep_zeros: bool = False, grid: WavelengthGrid = COMMON_GRID) -> DataFrame:
+    """Piecewise-linear resampling of every curve onto a wavelength grid.
 
     Through the samples (sorted by x), both end samples included, 0 outside
     [first, last]. Returns (*keys, i, wavelength, value), rows with value 0
@@ -30,20 +30,20 @@ def resample(curves: DataFrame, keys: list[str], x: str = "wavelength", y: str =
         F.lead(x).over(w).alias("_x1"), F.lead(y).over(w).alias("_y1"),
     )
     # Grid indices with x0 <= lambda_i < x1; the last sample closes its curve.
-    lo = F.ceil((F.col("_x0") - GRID_START) / GRID_STEP)
+    lo = F.ceil((F.col("_x0") - grid.start) / grid.step)
     hi = F.when(
-        F.col("_x1").isNull(), F.floor((F.col("_x0") - GRID_START) / GRID_STEP)
-    ).otherwise(F.ceil((F.col("_x1") - GRID_START) / GRID_STEP) - 1)
+        F.col("_x1").isNull(), F.floor((F.col("_x0") - grid.start) / grid.step)
+    ).otherwise(F.ceil((F.col("_x1") - grid.start) / grid.step) - 1)
     lo = F.greatest(lo, F.lit(0)).cast("int")
-    hi = F.least(hi, F.lit(GRID_N - 1)).cast("int")
+    hi = F.least(hi, F.lit(grid.n - 1)).cast("int")
     seg = seg.withColumn("_lo", lo).withColumn("_hi", hi)
     # A last sample lying between grid points covers none.
     last_on_grid = F.col("_x1").isNotNull() | (
-        grid_wavelength(F.col("_lo")) == F.col("_x0")
+        grid_wavelength(F.col("_lo"), grid) == F.col("_x0")
     )
     seg = seg.filter((F.col("_lo") <= F.col("_hi")) & last_on_grid)
     pts = seg.select(*keys, "_x0", "_y0", "_x1", "_y1", F.explode(F.sequence("_lo", "_hi")).alias("i"))
-    lam = grid_wavelength(F.col("i"))
+    lam = grid_wavelength(F.col("i"), grid)
     frac = (lam - F.col("_x0")) / (F.col("_x1") - F.col("_x0"))
     value = F.when(F.col("_x1").isNull() | (lam == F.col("_x0")), F.col("_y0")).otherwise(
         F.col("_y0") + (F.col("_y1") - F.col("_y0")) * frac
@@ -52,10 +52,10 @@ def resample(curves: DataFrame, keys: list[str], x: str = "wavelength", y: str =
     return out if keep_zeros else out.filter(F.col("value") != 0)
 
 
-def resample_curves(curves: DataFrame) -> DataFrame:
-    """Every curve of the validated curve table on the common grid:
+def resample_curves(curves: DataFrame, grid: WavelengthGrid = COMMON_GRID) -> DataFrame:
+    """Every curve of the validated curve table on a wavelength grid:
     (library, curve_key, i, wavelength, value), non-zero values only."""
-    return resample(curves.select("library", "curve_key", "wavelength", "value"), ["library", "curve_key"])
+    return resample(curves.select("library", "curve_key", "wavelength", "value"), ["library", "curve_key"], grid=grid)
 
 
 def integrate(resampled: DataFrame, keys: list[str], all_keys: DataFrame | None = None) -> DataFrame:

@@ -22,23 +22,22 @@ from dataclasses import dataclass, field
 import numpy as np
 
 from galphot.constants import (
-    C_ANGSTROM_S, DUST_EBV_UNIT, GRID_N, GRID_START, GRID_STEP, LINE_WINDOW_SIGMAS,
+    C_ANGSTROM_S, COMMON_GRID, DUST_EBV_UNIT, GRID_N, GRID_START, GRID_STEP, LINE_WINDOW_SIGMAS, WavelengthGrid,
 )
 
-LAMBDA = GRID_START + GRID_STEP * np.arange(GRID_N, dtype=np.float64)
-TRAPZ = np.full(GRID_N, GRID_STEP)
-TRAPZ[0] = TRAPZ[-1] = 0.5 * GRID_STEP
+LAMBDA = COMMON_GRID.wavelengths
 # Largest curve library shipped to executors (bytes).
 MAX_LIBRARY_BYTES = 512 * 1024 * 1024
 
 
 @dataclass
 class CurveArrays:
-    """Curve libraries on the common grid (dense, float64)."""
+    """Curve libraries on one wavelength grid (dense, float64)."""
 
-    templates: np.ndarray  # [n_templates, GRID_N]
-    dust: np.ndarray  # [n_dust, GRID_N]; row 0 is the baseline curve
-    filters: dict[str, np.ndarray] = field(default_factory=dict)  # band -> [GRID_N]
+    templates: np.ndarray  # [n_templates, grid.n]
+    dust: np.ndarray  # [n_dust, grid.n]; row 0 is the baseline curve
+    filters: dict[str, np.ndarray] = field(default_factory=dict)  # band -> [grid.n]
+    grid: WavelengthGrid = COMMON_GRID
 
     def nbytes(self) -> int:
         return self.templates.nbytes + self.dust.nbytes + sum(v.nbytes for v in self.filters.values())
@@ -53,11 +52,11 @@ class BandWeights:
     norm_inv: float  # integral of T/lambda; 0 for a filter off the grid
 
 
-def band_weights(trans: np.ndarray) -> BandWeights:
+def band_weights(trans: np.ndarray, grid: WavelengthGrid = COMMON_GRID) -> BandWeights:
     idx = np.nonzero(trans)[0]
-    w = TRAPZ[idx] * trans[idx]
-    norm_inv = float(np.sum(w / LAMBDA[idx]))
-    coef = w * LAMBDA[idx] / (C_ANGSTROM_S * norm_inv) if norm_inv != 0 else np.zeros(len(idx))
+    w, lam = grid.weights[idx] * trans[idx], grid.wavelengths[idx]
+    norm_inv = float(np.sum(w / lam))
+    coef = w * lam / (C_ANGSTROM_S * norm_inv) if norm_inv != 0 else np.zeros(len(idx))
     return BandWeights(idx, coef, norm_inv)
 
 
@@ -75,12 +74,22 @@ def blend(lib: np.ndarray, x: np.ndarray) -> np.ndarray:
 def dust_factor(dust: np.ndarray, ext: np.ndarray, ebv: np.ndarray) -> np.ndarray:
     """(E_ext / E_0) ** (ebv / 0.2) per row and sample. Where both curves are 0
     the ratio is 1; where only E_0 is 0, or the ratio is negative, NaN."""
-    e = blend(dust, ext)
-    e0 = dust[0][None, :]
+    out = np.empty((len(ext), dust.shape[1]))
+    power = (ebv / DUST_EBV_UNIT)[:, None]
+    whole = np.isin(ext, np.arange(len(dust)))
     with np.errstate(divide="ignore", invalid="ignore"):
-        ratio = np.where(e0 != 0, e / np.where(e0 != 0, e0, 1.0), np.where(e == 0, 1.0, np.nan))
-        ratio = np.where(ratio < 0, np.nan, ratio)
-        return np.power(ratio, (ebv / DUST_EBV_UNIT)[:, None])
+        # Most galaxies have a library curve as it is; its logarithm is taken once, not for each of them.
+        for k in np.unique(ext[whole]).astype(int):
+            own = ext == k
+            out[own] = np.exp(power[own] * np.log(dust_ratio(dust[k], dust[0])))
+        out[~whole] = np.power(dust_ratio(blend(dust, ext[~whole]), dust[0]), power[~whole])
+    out[ebv == 0] = 1.0
+    return out
+
+
+def dust_ratio(e: np.ndarray, e0: np.ndarray) -> np.ndarray:
+    ratio = np.where(e0 != 0, e / np.where(e0 != 0, e0, 1.0), np.where(e == 0, 1.0, np.nan))
+    return np.where(ratio < 0, np.nan, ratio)
 
 
 def dusty_spectra(lib: CurveArrays, sed: np.ndarray, ext: np.ndarray | None, ebv: np.ndarray | None) -> np.ndarray:
@@ -93,15 +102,15 @@ def dusty_spectra(lib: CurveArrays, sed: np.ndarray, ext: np.ndarray | None, ebv
     return np.where(s == 0, 0.0, s * d)
 
 
-def shift_gather(spec: np.ndarray, z: np.ndarray, idx: np.ndarray) -> np.ndarray:
+def shift_gather(spec: np.ndarray, z: np.ndarray, idx: np.ndarray, grid: WavelengthGrid = COMMON_GRID) -> np.ndarray:
     """Redshifted spectra at grid samples idx: S_z(lambda_i) = S(lambda_i/(1+z))/(1+z),
-    linear between grid samples, 0 outside [600(1+z), 23999(1+z)]."""
+    linear between grid samples, 0 outside the shifted grid."""
     opz = (1.0 + z)[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
-        u = (LAMBDA[idx][None, :] / opz - GRID_START) / GRID_STEP
-    valid = (u >= 0) & (u <= GRID_N - 1)
+        u = (grid.wavelengths[idx][None, :] / opz - grid.start) / grid.step
+    valid = (u >= 0) & (u <= grid.n - 1)
     u0 = np.where(valid, u, 0.0)
-    j = np.minimum(np.floor(u0).astype(np.int64), GRID_N - 2)
+    j = np.minimum(np.floor(u0).astype(np.int64), grid.n - 2)
     t = u0 - j
     a = np.take_along_axis(spec, j, axis=1)
     b = np.take_along_axis(spec, j + 1, axis=1)
@@ -243,29 +252,29 @@ def mw_law(lam: np.ndarray, r_v: float) -> np.ndarray:
     return r_v * a + b
 
 
-def line_spectra(mu: np.ndarray, sigma: np.ndarray, flux: np.ndarray) -> np.ndarray:
-    """Emission-line spectra on the grid, [rows, GRID_N]. Each line is a Gaussian
+def line_spectra(mu: np.ndarray, sigma: np.ndarray, flux: np.ndarray, grid: WavelengthGrid = COMMON_GRID) -> np.ndarray:
+    """Emission-line spectra on the grid, [rows, grid.n]. Each line is a Gaussian
     evaluated at grid samples within 8 sigma of its centre (point-sampled, not
     binned). mu, sigma, flux are [rows, slots] with NaN for absent lines."""
     n, slots = mu.shape
-    out = np.zeros((n, GRID_N))
+    out = np.zeros((n, grid.n))
     ok = np.isfinite(mu) & np.isfinite(sigma) & np.isfinite(flux) & (sigma > 0)
     if not ok.any():
         return out
-    hw = int(np.ceil(LINE_WINDOW_SIGMAS * sigma[ok].max() / GRID_STEP)) + 1
+    hw = int(np.ceil(LINE_WINDOW_SIGMAS * sigma[ok].max() / grid.step)) + 1
     offs = np.arange(-hw, hw + 1)
     rows = np.broadcast_to(np.arange(n)[:, None], (n, len(offs)))
     for s in range(slots):
         m = ok[:, s]
         if not m.any():
             continue
-        centre = np.round((np.where(m, mu[:, s], GRID_START) - GRID_START) / GRID_STEP).astype(np.int64)
+        centre = np.round((np.where(m, mu[:, s], grid.start) - grid.start) / grid.step).astype(np.int64)
         idx = centre[:, None] + offs[None, :]
-        lam = GRID_START + GRID_STEP * idx
+        lam = grid.start + grid.step * idx
         sg = np.where(m, sigma[:, s], 1.0)[:, None]
         mu_s = np.where(m, mu[:, s], 0.0)[:, None]
         inside = (
-            m[:, None] & (idx >= 0) & (idx < GRID_N)
+            m[:, None] & (idx >= 0) & (idx < grid.n)
             & (np.abs(lam - mu_s) <= LINE_WINDOW_SIGMAS * sg)
         )
         val = np.where(m, flux[:, s], 0.0)[:, None] * np.exp(-0.5 * ((lam - mu_s) / sg) ** 2) / (sg * np.sqrt(2 * np.pi))
@@ -289,13 +298,13 @@ class ExactTerms:
 def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z, mw_ebv,
                 mu, sigma, lflux, r_v: float, chunk: int = 256) -> ExactTerms:
     """Spectral integrals of each galaxy's own spectrum for the exact route."""
-    n = len(sed)
-    ref_w = band_weights(lib.filters[ref])
-    ref_lin = TRAPZ[ref_w.idx] * lib.filters[ref][ref_w.idx] * LAMBDA[ref_w.idx]
+    n, grid = len(sed), lib.grid
+    ref_w = band_weights(lib.filters[ref], grid)
+    ref_lin = grid.weights[ref_w.idx] * lib.filters[ref][ref_w.idx] * grid.wavelengths[ref_w.idx]
     ref_lin_sum = float(ref_lin.sum())
-    none = np.zeros(GRID_N)  # a rejected filter lets nothing through
-    bws = [band_weights(lib.filters.get(b, none)) for b in bands]
-    kvec = mw_law(LAMBDA, r_v)
+    none = np.zeros(grid.n)  # a rejected filter lets nothing through
+    bws = [band_weights(lib.filters.get(b, none), grid) for b in bands]
+    kvec = mw_law(grid.wavelengths, r_v)
     # Milky Way dust is evaluated once per chunk on the union of band supports.
     union = np.unique(np.concatenate([bw.idx for bw in bws])) if bws else np.zeros(0, np.int64)
     pos = [np.searchsorted(union, bw.idx) for bw in bws]
@@ -313,7 +322,7 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
         s_d = np.nan_to_num(s_d, nan=0.0)
         zc = np.where(bad, 0.0, zz)
         rest = s_d[:, ref_w.idx] @ ref_w.coef
-        obs = shift_gather(s_d, zc, ref_w.idx) @ ref_w.coef
+        obs = shift_gather(s_d, zc, ref_w.idx, grid) @ ref_w.coef
         uv = (1.0 + zc) * (s_d[:, ref_w.idx] @ ref_lin) / ref_lin_sum if ref_lin_sum > 0 else np.full(len(zc), np.nan)
         res.fnu_rest[sl] = np.where(bad, np.nan, rest)
         res.fnu_obs[sl] = np.where(bad, np.nan, obs)
@@ -323,12 +332,12 @@ def exact_terms(lib: CurveArrays, ref: str, bands: list[str], sed, ext, ebv, z,
         mw = np.nan_to_num(mw_ebv[sl], nan=0.0)
         w_union = np.exp((-0.4 * ln10) * mw[:, None] * k_union[None, :])
         has_lines = np.isfinite(mu[sl]).any()
-        lines = line_spectra(mu[sl], sigma[sl], lflux[sl]) if has_lines else None
+        lines = line_spectra(mu[sl], sigma[sl], lflux[sl], grid) if has_lines else None
         for bi, bw in enumerate(bws):
             if bw.norm_inv == 0:
                 res.line[sl, bi] = res.line_mw[sl, bi] = np.nan
                 continue
-            sz = shift_gather(s_d, zc, bw.idx)
+            sz = shift_gather(s_d, zc, bw.idx, grid)
             w = w_union[:, pos[bi]]
             res.cont[sl, bi] = np.where(bad, np.nan, sz @ bw.coef)
             res.cont_mw[sl, bi] = np.where(bad, np.nan, (sz * w) @ bw.coef)

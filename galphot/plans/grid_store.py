@@ -1,17 +1,20 @@
 """Stored flux grids: build each needed band's grid once and reuse it.
 
-The store is one Parquet table partitioned by (band, fingerprint). The
+The store is one Parquet table partitioned by band, with a fingerprint in every row. The
 fingerprint changes whenever anything the grid depends on changes: the band's
 filter, the reference filter, the template and dust libraries, the band's axes,
 the wavelength grid and the anchor. Bands are built in groups, one Spark job
-per group; a group's partitions are replaced by dynamic partition overwrite and
-marked committed only after the job succeeds, so a band is never half written
-and a stopped build resumes with the bands not yet committed.
+per group. A band's partition is replaced whole, so only its current grid is stored. A small
+file lists the bands whose grids are complete: they are struck off before their group is
+written and entered after it, so a band is never taken for whole while it is half
+written, and a stopped build resumes with the bands not on the list. One application
+builds at a time.
 """
 
 from __future__ import annotations
 
 import hashlib
+import json
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -19,10 +22,8 @@ from pyspark.sql import functions as F
 
 from galphot.constants import ANCHOR_FLUX, GRID_N, GRID_START, GRID_STEP, LIB_DUST, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
 from galphot.operators.axes import GridAxes, collect_axes
-from galphot.operators.grid import broadcast_library, build_grid
-from galphot.session import list_dir, work_dir, write_marker
-
-COMMIT_DIR = "_committed"
+from galphot.operators.grid import StoredGrid, broadcast_library, build_grid
+from galphot.session import read_marker, work_dir, write_marker
 
 
 def curve_hashes(curves: DataFrame) -> dict[tuple[str, str], str]:
@@ -73,19 +74,17 @@ class GridStore:
     def default(cls, spark: SparkSession) -> "GridStore":
         return cls(spark, f"{work_dir(spark)}/flux_grids")
 
-    def marker(self, band: str, fp: str) -> str:
-        return f"{self.root}/{COMMIT_DIR}/{band}={fp}"
+    def grid(self, band: str, fp: str) -> StoredGrid:
+        return StoredGrid(f"{self.root}/band={band}", fp)
 
-    def band_path(self, band: str, fp: str) -> str:
-        return f"{self.root}/band={band}/fingerprint={fp}"
+    def committed(self) -> dict[str, str]:
+        """band -> fingerprint of its complete grid."""
+        return json.loads(read_marker(self.spark, f"{self.root}/_complete") or "{}")
 
-    def committed(self) -> dict[str, set[str]]:
-        """band -> fingerprints stored and committed."""
-        out: dict[str, set[str]] = {}
-        for name in list_dir(self.spark, f"{self.root}/{COMMIT_DIR}"):
-            band, _, fp = name.rpartition("=")
-            out.setdefault(band, set()).add(fp)
-        return out
+    def commit(self, grids: dict[str, str | None]) -> None:
+        """Enter these bands as complete, or strike off those with None."""
+        now = {b: fp for b, fp in (self.committed() | grids).items() if fp}
+        write_marker(self.spark, f"{self.root}/_complete", json.dumps(now))
 
     def status(self, wanted: dict[str, str]) -> list[tuple[str, str, str]]:
         """(band, fingerprint, status) with status 'reuse', 'stale' (stored only
@@ -94,9 +93,9 @@ class GridStore:
         out = []
         for band in sorted(wanted):
             fp = wanted[band]
-            if fp in have.get(band, set()):
+            if have.get(band) == fp:
                 st = "reuse"
-            elif have.get(band):
+            elif band in have:
                 st = "stale"
             else:
                 st = "build"
@@ -120,17 +119,17 @@ class GridStore:
                 for g in range(0, len(bands), group_size):
                     group = bands[g:g + group_size]
                     df = build_grid(self.spark, lib_bc, axes[cfg], group)
+                    self.commit(dict.fromkeys(group))
                     fp_col = F.create_map(*[x for b in group for x in (F.lit(b), F.lit(fps[b]))])
                     (
                         df.withColumn("fingerprint", fp_col[F.col("band")])
                         .repartition("band", F.floor(F.col("i_sed") / 4))
                         .write.mode("overwrite")
                         .option("partitionOverwriteMode", "dynamic")
-                        .partitionBy("band", "fingerprint")
+                        .partitionBy("band")
                         .parquet(self.root)
                     )
-                    for b in group:
-                        write_marker(self.spark, self.marker(b, fps[b]), fps[b])
+                    self.commit({b: fps[b] for b in group})
         return fps
 
     def read(self, fps: dict[str, str]) -> DataFrame:

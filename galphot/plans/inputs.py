@@ -69,7 +69,7 @@ def prepare_flux_setup(inputs: Inputs, store: GridStore | None = None, with_igm:
     rows = sel.select("band", "frame").collect()
     app = sorted({r["band"] for r in rows if r["frame"] == "apparent"})
     absl = sorted({r["band"] for r in rows if r["frame"] == "absolute"})
-    paths = {b: store.band_path(b, fps[b]) for b in grid_config}
+    paths = {b: store.grid(b, fps[b]) for b in grid_config}
     igm = None
     if with_igm and inputs.igm is not None and app:
         igm = igm_table(igm_band_table(inputs.igm, curves, app).cache(), app)

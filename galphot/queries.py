@@ -15,7 +15,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from galphot.constants import C_KM_S, LIB_FILTERS, LIB_TEMPLATES, REF_BAND
+from galphot.constants import C_KM_S, COMMON_GRID, GRID_START, GRID_STEP, LIB_FILTERS, LIB_TEMPLATES, REF_BAND, WavelengthGrid
 from galphot.operators import axes as AX
 from galphot.operators import bands as BD
 from galphot.operators import catalog as CT
@@ -23,6 +23,7 @@ from galphot.operators import cosmology as CO
 from galphot.operators import exact as EX
 from galphot.operators import fluxes as FX
 from galphot.operators import lines as LN
+from galphot.operators import photoz as PZ
 from galphot.operators import reports as RP
 from galphot.operators import resample as RS
 from galphot.operators import spectra as SP
@@ -31,6 +32,7 @@ from galphot.operators.gridtools import (
     closed_form_lookup, grid_centre_error_table, grid_refinement_table, lookup_accuracy_table, pack_grid_table,
     template_tracks,
 )
+from galphot.operators.grid import broadcast_library
 from galphot.plans import jobs
 from galphot.plans.grid_store import GridStore, grid_store_report
 from galphot.plans.inputs import Inputs, prepare_flux_setup, signature
@@ -44,16 +46,16 @@ class Context:
     cache: dict = field(default_factory=dict)
 
     def setup(self) -> FX.FluxSetup:
-        if "setup" not in self.cache:
+        """The flux step's setup; its grids are built again if another folder's have replaced them."""
+        stored = GridStore.default(self.inputs.spark).committed()
+        if "setup" not in self.cache or any(stored.get(b) != g.fingerprint for b, g in self.cache["setup"].paths.items()):
             self.cache["setup"] = prepare_flux_setup(self.inputs)
         return self.cache["setup"]
 
-    def library(self):
-        if "lib" not in self.cache:
-            from galphot.operators.grid import broadcast_library
-
-            self.cache["lib"] = broadcast_library(self.inputs.spark, self.inputs.curves())
-        return self.cache["lib"]
+    def library(self, grid: WavelengthGrid = COMMON_GRID):
+        if grid not in self.cache:
+            self.cache[grid] = broadcast_library(self.inputs.spark, self.inputs.curves(), grid)
+        return self.cache[grid]
 
     def selected(self) -> DataFrame:
         if "sel" not in self.cache:
@@ -109,6 +111,9 @@ _CONTEXTS: dict[tuple[str, str], Context] = {}
 # The exact route spends milliseconds per galaxy, so its tasks are more and shorter.
 EXACT_TASKS_PER_CORE = 6
 LOOKUP_TASKS_PER_CORE = 2
+CAMERA = ("cam_u", "cam_g", "cam_r", "cam_i", "cam_z", "cam_y")
+# To 31,999 Angstrom, past the ends of the near-infrared filters.
+LONG_GRID = WavelengthGrid(GRID_START, GRID_STEP, 31_400)
 
 
 def context(spark: SparkSession, data_dir: str) -> Context:
@@ -267,7 +272,7 @@ def build_flux_grids(spark: SparkSession, data_dir: str) -> DataFrame:
     ctx = context(spark, data_dir)
     setup = ctx.setup()
     store = GridStore.default(spark)
-    fps = {b: p.rsplit("fingerprint=", 1)[1] for b, p in setup.paths.items()}
+    fps = {b: g.fingerprint for b, g in setup.paths.items()}
     return store.read(fps)
 
 
@@ -420,6 +425,12 @@ def catalog_magnitudes(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.catalog_magnitudes(ctx.enriched(), ctx.flux_columns())
 
 
+def photometric_redshifts(spark: SparkSession, data_dir: str, bands: tuple[str, ...] = CAMERA) -> DataFrame:
+    """Redshift and template that fit each galaxy's camera fluxes best."""
+    ctx = context(spark, data_dir)
+    return PZ.photometric_redshifts(ctx.enriched(*bands), PZ.model_fluxes(template_colour_tracks(spark, data_dir), ctx.setup().igm, bands), bands)
+
+
 def anchor_closure_check(spark: SparkSession, data_dir: str) -> DataFrame:
     return RP.anchor_closure_check(context(spark, data_dir).enriched(f"{REF_BAND}_abs"))
 
@@ -468,6 +479,17 @@ def exact_catalog_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
                               ctx.bands(), ctx.bands("apparent"))
 
 
+def long_wavelength_fluxes(spark: SparkSession, data_dir: str, grid: WavelengthGrid = LONG_GRID) -> DataFrame:
+    """Exact fluxes in the bands that reach past the common wavelength grid, on a longer one."""
+    ctx = context(spark, data_dir)
+    end = ctx.library().value.grid.wavelengths[-1]
+    reach = RS.filter_table(ctx.inputs.curves()).filter((F.col("value") > 0) & (F.col("wavelength") > float(end)))
+    cut = {r["band"] for r in reach.select("band").distinct().collect()}
+    bands = [b for b in ctx.bands() if b in cut]
+    terms = EX.with_exact_terms(ctx.clean(EXACT_TASKS_PER_CORE), ctx.inputs.emission_lines, ctx.library(grid), bands)
+    return EX.exact_fluxes(terms, bands)
+
+
 def dust_free_fluxes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Exact fluxes without dust, beside those dimmed by the galaxy's own dust."""
     ctx = context(spark, data_dir)

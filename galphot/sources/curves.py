@@ -31,7 +31,7 @@ def read_curve_folder(spark: SparkSession, path: str, library: str) -> DataFrame
     lines = files.select(
         F.lit(library).alias("library"),
         "file_name",
-        F.posexplode(F.split(F.regexp_replace("value", r"\n$", ""), "\n")).alias("pos", "line"),
+        F.posexplode(F.split(F.regexp_replace("value", r"\n\z", ""), "\n")).alias("pos", "line"),
     )
     return lines.select(
         "library", "file_name", (F.col("pos") + 1).cast("int").alias("line_no"), "line"

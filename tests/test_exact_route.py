@@ -8,8 +8,9 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from compare import assert_same
 from galphot import queries
-from galphot.operators.spectral import mw_law
+from galphot.operators import exact
 
 GRID = 600.0 + np.arange(23_400, dtype=np.float64)
 WEIGHT = np.ones(23_400)
@@ -37,6 +38,45 @@ def band_mean(spec: np.ndarray, trans: np.ndarray) -> float:
     return np.sum(WEIGHT * spec * trans * GRID) / (C * norm)
 
 
+def extinction(lam: np.ndarray, r_v: float = 3.1) -> np.ndarray:
+    """A(lambda) / E(B-V): Cardelli, Clayton & Mathis (1989), in the optical O'Donnell (1994)."""
+    x = 1e4 / lam
+    y = x - 1.82
+    a_opt = 1 + 0.104 * y - 0.609 * y**2 + 0.701 * y**3 + 1.137 * y**4 - 1.718 * y**5 - 0.827 * y**6 + 1.647 * y**7 - 0.505 * y**8
+    b_opt = 1.952 * y + 2.908 * y**2 - 3.989 * y**3 - 7.985 * y**4 + 11.102 * y**5 + 5.491 * y**6 - 10.805 * y**7 + 3.347 * y**8
+    bump = np.where(x >= 5.9, x - 5.9, 0)
+    a_uv = 1.752 - 0.316 * x - 0.104 / ((x - 4.67) ** 2 + 0.341) - 0.04473 * bump**2 - 0.009779 * bump**3
+    b_uv = -3.090 + 1.825 * x + 1.206 / ((x - 4.62) ** 2 + 0.263) + 0.2130 * bump**2 + 0.1207 * bump**3
+    v = x - 8
+    a_far, b_far = -1.073 - 0.628 * v + 0.137 * v**2 - 0.070 * v**3, 13.670 + 4.257 * v - 0.420 * v**2 + 0.374 * v**3
+    where = [x < 1.1, x < 3.3, x < 8]
+    return r_v * np.select(where, [0.574 * x**1.61, a_opt, a_uv], a_far) + np.select(where, [-0.527 * x**1.61, b_opt, b_uv], b_far)
+
+
+def distance_modulus(z: float) -> float:
+    """Flat universe, H0 = 70 km/s/Mpc, matter density 0.3."""
+    steps = np.linspace(0, z, 20_001)
+    inverse = 1 / np.sqrt(0.3 * (1 + steps) ** 3 + 0.7)
+    return 5 * np.log10((1 + z) * 299792.458 / 70 * np.trapezoid(inverse, steps) * 1e5)
+
+
+def reference_terms(s_d: np.ndarray, ref: np.ndarray, g) -> dict[str, float]:
+    """K-correction, apparent magnitude and norm of one galaxy, by its kind."""
+    if g.kind in ("QSO", "HIGH_Z"):
+        seen = (1 + g.z_obs) * np.sum(WEIGHT * s_d * ref * GRID) / np.sum(WEIGHT * ref * GRID)
+        kcorr, unit = -2.5 * np.log10(1 + g.z_obs), C / {"QSO": 1450.0, "HIGH_Z": 1500.0}[g.kind] ** 2
+    else:
+        seen, unit = band_mean(shifted(s_d, g.z_obs), ref), 1.0
+        kcorr = 2.5 * np.log10(band_mean(s_d, ref) / seen) if seen > 0 else np.nan
+    app_mag = g.abs_mag + distance_modulus(g.z_true) + kcorr
+    correct = unit * 10 ** (-0.4 * (app_mag + 48.6))
+    return {"fnu_observed": seen, "kcorr": kcorr, "app_mag": app_mag, "fnu_correct": correct, "norm": correct / seen if seen > 0 else np.nan}
+
+
+def same(got, want) -> bool:
+    return (got is None or np.isnan(got)) if np.isnan(want) else got == pytest.approx(want, rel=2e-7, abs=1e-45)
+
+
 @pytest.fixture(scope="module")
 def setting(spark, sf0001):
     raw = queries.load_curve_libraries(spark, sf0001).toPandas()
@@ -88,38 +128,91 @@ def test_k_correction_of_ordinary_galaxies(spark, sf0001, setting):
     assert checked > 0
 
 
-def test_exact_fluxes_match_a_brute_force_rebuild(spark, sf0001, setting):
+def test_reference_terms_of_every_kind(spark, sf0001, setting):
     t_lib, d_lib, filters, gals = setting
-    norm = queries.normalize_spectra(spark, sf0001).toPandas().set_index("gal_id")["norm"]
-    lines = queries.line_widths(spark, sf0001).toPandas()
-    ids = [int(i) for i in gals.index]
-    got = queries.exact_fluxes(spark, sf0001).filter(F.col("gal_id").isin(ids)).toPandas()
-    k = mw_law(GRID, 3.1)
-    checked = 0
+    tables = {
+        "fnu_observed": queries.k_correction_uv, "kcorr": queries.k_correction_uv, "app_mag": queries.apparent_magnitude,
+        "fnu_correct": queries.apparent_magnitude, "norm": queries.normalize_spectra}
+    got = {q: q(spark, sf0001).toPandas().set_index("gal_id") for q in set(tables.values())}
+    checked = dict.fromkeys(gals.kind, 0)
     for gid, g in gals.iterrows():
-        rows = got[got.gal_id == gid].set_index("band")["flux"]
-        assert len(rows) > 0
-        nm = norm.get(gid)
-        if nm is None or np.isnan(nm):
-            assert rows.isna().all()
+        s_d = dusty(t_lib, d_lib, g)
+        if np.isnan(s_d).any():
             continue
-        spec = nm * shifted(dusty(t_lib, d_lib, g), g.z_obs)
+        want = reference_terms(s_d, filters["ref_r01"], g)
+        for name, query in tables.items():
+            if query is queries.k_correction_uv and g.kind not in ("QSO", "HIGH_Z"):
+                assert gid not in got[query].index
+            else:
+                assert same(got[query].loc[gid, name], want[name]), (gid, g.kind, name)
+        checked[g.kind] += not np.isnan(want["norm"])
+    assert set(checked) == {"CENTRAL", "SATELLITE", "QSO", "HIGH_Z"} and all(checked.values())
+
+
+@pytest.fixture(scope="module")
+def rebuilt(spark, sf0001, setting):
+    """(gal_id, band): flux, flux without Milky Way dust, and the lines' part, rebuilt sample by sample."""
+    t_lib, d_lib, filters, gals = setting
+    lines = queries.line_widths(spark, sf0001).toPandas()
+    bands = {r["band"] for r in queries.select_bands(spark, sf0001).collect()}
+    out = {}
+    for gid, g in gals.iterrows():
+        s_d = dusty(t_lib, d_lib, g)
+        norm = np.nan if np.isnan(s_d).any() else reference_terms(s_d, filters["ref_r01"], g)["norm"]
         line = np.zeros_like(GRID)
         for ln in lines[(lines.gal_id == gid) & lines.sigma_a.notna()].itertuples():
-            near = np.abs(GRID - ln.mu) <= 8 * ln.sigma_a
-            line += np.where(
-                near,
-                ln.line_flux * np.exp(-((GRID - ln.mu) ** 2) / (2 * ln.sigma_a**2)) / (ln.sigma_a * np.sqrt(2 * np.pi)),
-                0.0,
-            )
-        mw = 0.0 if g.mw_ebv is None or np.isnan(g.mw_ebv) else g.mw_ebv
-        w = 10 ** (-0.4 * mw * k)
-        for band, flux in rows.items():
+            shape = np.exp(-((GRID - ln.mu) ** 2) / (2 * ln.sigma_a**2)) / (ln.sigma_a * np.sqrt(2 * np.pi))
+            line += np.where(np.abs(GRID - ln.mu) <= 8 * ln.sigma_a, ln.line_flux * shape, 0.0)
+        spec = norm * shifted(s_d, g.z_obs) + line
+        mw = 10 ** (-0.4 * np.nan_to_num(g.mw_ebv) * extinction(GRID))
+        for band in bands:
             trans = filters[band]
-            if np.sum(WEIGHT * trans / GRID) == 0:
-                assert np.isnan(flux)
-                continue
-            want = band_mean((spec + line) * w, trans)
-            assert flux == pytest.approx(want, rel=1e-8, abs=1e-40), (gid, band)
-            checked += 1
-    assert checked > 0
+            off = np.sum(WEIGHT * trans / GRID) == 0
+            out[gid, band] = (np.nan,) * 3 if off else (band_mean(spec * mw, trans), band_mean(spec, trans), band_mean(line * mw, trans))
+    return out
+
+
+def test_exact_fluxes_match_a_brute_force_rebuild(spark, sf0001, setting, rebuilt):
+    ids = [int(i) for i in setting[3].index]
+    got = queries.exact_fluxes(spark, sf0001).filter(F.col("gal_id").isin(ids)).collect()
+    assert len(got) == len(rebuilt)
+    for r in got:
+        assert same(r["flux"], rebuilt[r["gal_id"], r["band"]][0]), r
+    assert sum(r["flux"] is not None for r in got) > len(got) / 2
+
+
+def test_milky_way_dust_and_lines_match_the_rebuild(spark, sf0001, setting, rebuilt):
+    gals = setting[3]
+    ids = [int(i) for i in gals.index]
+    dimmed = queries.apply_mw_extinction(spark, sf0001).filter(F.col("gal_id").isin(ids)).collect()
+    assert {r["gal_id"] for r in dimmed} == {i for i in ids if not np.isnan(gals.loc[i, "mw_ebv"])}
+    for r in dimmed:
+        flux, bare, _ = rebuilt[r["gal_id"], r["band"]]
+        ratio = flux / bare if bare else np.nan
+        assert same(r["flux"], flux) and same(r["flux_no_mw"], bare) and same(r["dimming"], ratio)
+        assert same(r["delta_mag"], -2.5 * np.log10(ratio) if ratio > 0 else np.nan)
+    share = queries.emission_line_contribution(spark, sf0001).filter(F.col("gal_id").isin(ids)).collect()
+    assert share
+    for r in share:
+        flux, _, line = rebuilt[r["gal_id"], r["band"]]
+        assert same(r["line_flux"], line) and same(r["share"], line / flux if flux else np.nan)
+
+
+def test_long_grid_reaches_past_the_common_one(spark, sf0001, setting):
+    """Bands that the common grid cuts get the flux of their whole filter; without a cut both grids agree."""
+    got = queries.long_wavelength_fluxes(spark, sf0001).toPandas()
+    raw = queries.load_curve_libraries(spark, sf0001).filter("library = 'filters' AND wavelength > 23999 AND value > 0").toPandas()
+    selected = {r["band"] for r in queries.select_bands(spark, sf0001).collect()}
+    assert set(got.band) == set(raw.curve_key) & selected
+    assert got.flux.notna().groupby(got.band).mean().min() > 0.9
+    ctx = queries.context(spark, sf0001)
+    some = ctx.clean().filter(F.col("gal_id").isin([int(i) for i in setting[3].index])).cache()
+    short, long = (exact.exact_fluxes(exact.with_exact_terms(some, ctx.inputs.emission_lines, lib, ["cam_g"]), ["cam_g"]).toPandas().set_index("gal_id").flux.sort_index()
+                   for lib in (ctx.library(), ctx.library(queries.LONG_GRID)))
+    near = [i for i in short.index if setting[3].loc[i, "z_obs"] < 3]
+    assert np.allclose(short[near].astype(float), long[near].astype(float), rtol=1e-9, atol=0, equal_nan=True)
+
+
+def test_preview_has_the_smallest_ids(spark, sf0001):
+    rows, whole = queries.preview(spark, sf0001).toPandas(), queries.add_fluxes(spark, sf0001).toPandas()
+    assert_same(rows, whole.sort_values("gal_id").head(20), rtol=1e-6, atol=0)

@@ -5,10 +5,12 @@ from __future__ import annotations
 
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from galphot import queries
 from galphot.operators.axes import GridAxes
+from galphot.plans import grid_store
 from galphot.plans.grid_store import GridStore, band_fingerprints
 
 
@@ -44,3 +46,28 @@ def test_store_reuses_and_rebuilds_only_changed_bands(spark, sf0001):
     # them unchanged; the band is still rebuilt under its new fingerprint.
     assert set(second[second.band == "cam_g"].fingerprint) == {fps2["cam_g"]}
     assert fps2["cam_g"] != fps["cam_g"] and fps2["cam_r"] == fps["cam_r"]
+
+    # Only the current grids are stored.
+    stored = store.spark.read.parquet(store.root).select("band", "fingerprint").distinct().collect()
+    assert {tuple(r) for r in stored} == set(fps2.items()) and store.committed() == fps2
+
+
+def test_a_stopped_build_goes_on_with_the_bands_not_complete(spark, sf0001, monkeypatch):
+    curves = queries.context(spark, sf0001).inputs.curves()
+    axes = {"tiny": GridAxes("tiny", (0.0, 1.0), (0.0, 1.0), (0.0, 0.25), (0.0, 0.5))}
+    grid_config = {b: "tiny" for b in ("cam_g", "cam_r", "ref_r01")}
+    store = GridStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/grids")
+    build, groups = grid_store.build_grid, []
+
+    def stops_at_the_second(spark, lib, ax, group):
+        groups.append(group)
+        if len(groups) == 2:
+            raise RuntimeError("stopped")
+        return build(spark, lib, ax, group)
+
+    monkeypatch.setattr(grid_store, "build_grid", stops_at_the_second)
+    with pytest.raises(RuntimeError, match="stopped"):
+        store.build(curves, grid_config, axes, group_size=1)
+    assert set(store.committed()) == {"cam_g"}
+    fps = store.build(curves, grid_config, axes, group_size=1)
+    assert store.committed() == fps and groups == [["cam_g"], ["cam_r"], ["cam_r"], ["ref_r01"]]
