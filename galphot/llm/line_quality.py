@@ -2,17 +2,17 @@
 
 Lines are normalised (lower case, single spaces) and hashed. A line that stands in
 more than `max_documents` different documents of one host is boilerplate: menus,
-licence notes, standing headers. A document that holds too few words besides such
-lines is depleted and rejected.
+licence notes, standing headers. Documents lose such lines, and one that holds fewer words
+besides them than any document must have is depleted and rejected.
 
-Copies of one document are no different documents. So a document is counted by a
-companion of the line: the least hash among its lines that few documents have, or, where
-it has none, among all its other lines. Copies share it, while documents that have only
-boilerplate in common don't, however many lines of it.
+Nothing is lost altogether: of the documents with the same boilerplate, that with the
+smallest key keeps it and stays whole. So a text of which there are many edited copies
+survives, and a search for near-duplicates can choose among the few that are left.
+Documents with the same lines throughout count as one.
 
 Everything is built of SQL functions. Only hashes and counts are shuffled, and each
-count is summed within tasks first, so a line that a third of all documents share is
-no burden.
+count is summed within tasks first. Lines with a great part of all occurrences are few, so
+they are joined by broadcast, and a line that a third of all documents share is no burden.
 
 Defined results: a NULL or empty text has no words and fails. The NULL host is one
 host. Rows repeated with one key are judged alike. An empty table stays empty.
@@ -32,10 +32,8 @@ WINDOW = 8
 MIN_WORDS = 20
 MAX_REPEATED_PERCENT = 30
 MAX_DOCUMENTS = 10
-#: A document with fewer words of its own than this is depleted.
-MIN_OWN_WORDS = 5
-#: A document that passes keeps its boilerplate if that is at least this part of its words.
-WHOLE_PERCENT = 80
+#: Lines with at least this part of all lines are joined by broadcast; there can't be more of them than this.
+HOT_LINES = 1000
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -119,55 +117,45 @@ def profiles(docs: DataFrame, key: str = "doc_id", host: str = "source", text: s
         F.col("p.parts.words.repeated").alias("n_repeat_words"), "p.parts.lines")
 
 
-def shared_lines(profile: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(doc_id, host, shared, own, least), stored, per document with lines that stand in more
-    than `max_documents` documents of its host, copies included: `shared` has these lines, `own`
-    is the least hash among its other lines, and `least` has the two least hashes of `shared`."""
-    lines = profile.select("doc_id", "host", F.inline("lines"))
-    common = lines.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
-    found = _among(lines, common).groupBy(F.col("doc_id").alias("k"), F.col("host").alias("h")).agg(F.collect_set(F.struct("line", "words")).alias("shared"))
-    rows = profile.select("doc_id", "host", F.col("lines.line").alias("all")).join(found, F.col("doc_id").eqNullSafe(F.col("k")) & F.col("host").eqNullSafe(F.col("h")))
-    return stored(rows.select("doc_id", "host", "shared", F.array_min(F.array_except("all", "shared.line")).alias("own"),
-                              F.slice(F.sort_array("shared.line"), 1, 2).alias("least")), "shared-lines")
-
-
-def _among(lines: DataFrame, chosen: DataFrame) -> DataFrame:
-    """The rows of `lines` whose host and line are in `chosen`."""
-    chosen = chosen.select(F.col("host").alias("h"), F.col("line").alias("l"))
-    return lines.join(chosen, F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l")), "left_semi")
+def frequent_lines(profile: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
+    """(host, line, n), stored: lines that stand in more than `max_documents` different documents of a host."""
+    different = profile.groupBy("host", F.xxhash64("lines").alias("document")).agg(F.first("lines").alias("lines"))
+    counts = different.select("host", F.explode("lines.line").alias("line")).groupBy("host", "line").agg(F.count("*").alias("n"))
+    return stored(counts.filter(F.col("n") > max_documents), "frequent-lines")
 
 
 def boilerplate(profile: DataFrame, max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """(doc_id, frequent, frequent_words): the boilerplate lines of each document that has any."""
-    lines = shared_lines(profile, max_documents).select("doc_id", "host", "own", "least", F.inline("shared"))
-    other = F.when(F.col("line") != F.col("least")[0], F.col("least")[0]).otherwise(F.get("least", F.lit(1)))
-    companions = lines.groupBy("host", "line", F.coalesce("own", other).alias("companion")).agg(F.lit(1).alias("one"))
-    frequent = companions.groupBy("host", "line").agg(F.count("*").alias("n")).filter(F.col("n") > max_documents)
-    own = _among(lines, frequent).groupBy("doc_id").agg(F.collect_set(F.struct("line", "words")).alias("own"))
-    return own.select("doc_id", F.col("own.line").alias("frequent"),
-                      F.aggregate("own", F.lit(0).cast("bigint"), lambda a, x: a + x["words"]).alias("frequent_words"))
+    """(doc_id, frequent, frequent_words, first) of each document that has boilerplate. `first`
+    marks, of the documents that pass the other rules and have the same, that with the smallest key."""
+    frequent = frequent_lines(profile, max_documents).select(F.col("host").alias("h"), F.col("line").alias("l"), "n")
+    total = frequent.agg(F.sum("n")).first()[0] or 0
+    hot = F.col("n") * HOT_LINES >= total
+    lines = profile.select("doc_id", "host", "base_failed", F.inline("lines"))
+    same = F.col("host").eqNullSafe(F.col("h")) & (F.col("line") == F.col("l"))
+    found = lines.join(F.broadcast(frequent.filter(hot)), same, "left_semi").unionByName(lines.join(frequent.filter(~hot), same, "left_semi"))
+    own = stored(found.groupBy("doc_id", "host", "base_failed").agg(F.sort_array(F.collect_set(F.struct("line", "words"))).alias("own")), "boilerplate")
+    firsts = own.filter("NOT base_failed").groupBy("host", F.xxhash64("own").alias("set")).agg(F.min("doc_id").alias("k")).select("k").distinct()
+    return own.join(firsts, F.col("doc_id").eqNullSafe(F.col("k")), "left").groupBy("doc_id").agg(
+        F.max_by(F.col("own.line"), F.size("own")).alias("frequent"),
+        F.max(F.aggregate("own", F.lit(0).cast("bigint"), lambda a, x: a + x["words"])).alias("frequent_words"), F.max(F.col("k").isNotNull()).alias("first"))
 
 
 def judge(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS,
-          min_own_words: int = MIN_OWN_WORDS) -> DataFrame:
-    """Per row of `docs`: doc_id, its statistics, base_failed, frequent_words, kept."""
-    stats = profiles(docs, key, host, text)
+          min_words: int = MIN_WORDS) -> DataFrame:
+    """Per row of `docs`: doc_id, its statistics, base_failed, the boilerplate lines to take out
+    (`removed`), frequent_words, kept."""
+    failed = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
+    stats = profiles(docs, key, host, text).withColumn("base_failed", failed)
     shared = boilerplate(stats, max_documents).withColumnRenamed("doc_id", "k")
-    failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    depleted = F.col("n_words") - F.col("frequent_words") < min_own_words
+    depleted = F.col("n_words") - F.col("frequent_words") < min_words
     return stats.drop("host", "lines").join(shared, F.col("doc_id").eqNullSafe(F.col("k")), "left").drop("k").withColumn(
-        "frequent_words", F.coalesce("frequent_words", F.lit(0).cast("bigint"))).withColumn("base_failed", failed).withColumn(
-        "kept", ~F.col("base_failed") & ~depleted)
+        "frequent_words", F.coalesce("frequent_words", F.lit(0).cast("bigint"))).withColumn("first", F.coalesce("first", F.lit(False))).withColumn(
+        "kept", ~F.col("base_failed") & (F.col("first") | ~depleted)).withColumn("removed", F.when(~F.col("first"), F.col("frequent"))).drop("first", "frequent")
 
 
 def clean(docs: DataFrame, key: str = "doc_id", host: str = "source", text: str = "text", max_documents: int = MAX_DOCUMENTS) -> DataFrame:
-    """The documents that pass, without their boilerplate lines; same columns as `docs`.
-
-    A document that is nearly all boilerplate stays whole: it is most likely one of many
-    edited copies, of which a search for near-duplicates can keep one only if it sees them intact.
-    """
-    lines = F.when(100 * F.col("frequent_words") < WHOLE_PERCENT * F.col("n_words"), F.col("frequent"))
-    passed = judge(docs, key, host, text, max_documents).filter("kept").select(F.col("doc_id").alias("_key"), lines.alias("_frequent")).dropDuplicates(["_key"])
-    kept_lines = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains("_frequent", line_hash(words_of(line))))
-    new = F.when(F.col("_frequent").isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
+    """The documents that pass, without the boilerplate lines that others keep; same columns as `docs`."""
+    passed = judge(docs, key, host, text, max_documents).filter("kept").groupBy(F.col("doc_id").alias("_key")).agg(F.first("removed").alias("_removed"))
+    kept_lines = F.filter(F.split(F.col(text), "\n"), lambda line: ~F.array_contains("_removed", line_hash(words_of(line))))
+    new = F.when(F.col("_removed").isNull(), F.col(text)).otherwise(F.array_join(kept_lines, "\n"))
     return docs.join(passed, F.col(f"`{key}`").eqNullSafe(F.col("_key"))).withColumn(text, new).select(docs.columns)

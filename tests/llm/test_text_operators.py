@@ -106,13 +106,13 @@ def test_line_quality_statistics(which, request):
 def test_boilerplate_lines_are_removed_and_depleted_documents_go(spark):
     own = lambda i: " ".join(f"word{i}x{j}" for j in range(30))
     rows = [(i, f"All  Rights Reserved here\n{own(i)}", "a") for i in range(12)]
-    rows += [(i, "a standing line of more than twenty words " * 3 + f"\nown{i} x{i} y{i}", "a") for i in range(15, 30)]
+    rows += [(i, " ".join(f"standing{j}" for j in range(24)) + f"\nown{i} x{i} y{i}", "a") for i in range(15, 30)]
     rows += [(30 + i, "copied line of text\n" + own(99), "b") for i in range(40)]
     rows += [(80, f"all rights reserved here\n{own(80)}", "b"), (81, None, None), (82, own(82), None)]
     docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string")
     kept = {r["doc_id"]: r["text"] for r in line_quality.clean(docs).collect()}
-    assert set(kept) == {*range(12), *range(30, 70), 80, 82}
-    assert kept[3] == own(3) and kept[80].startswith("all rights") and kept[35].startswith("copied line")
+    assert set(kept) == {*range(12), 15, *range(30, 70), 80, 82}
+    assert kept[3] == own(3) and kept[0].startswith("All  Rights") and kept[15].startswith("standing0") and kept[80].startswith("all rights") and kept[35].startswith("copied line")
     assert line_quality.clean(docs.filter("false")).count() == 0
 
 
@@ -124,17 +124,47 @@ def test_boilerplate_of_many_lines_is_found_whole(spark):
     assert {r["doc_id"]: r["frequent_words"] for r in got} == {i: 60 if i < 200 else 0 for i in range(240)}
 
 
-def test_many_edited_copies_stay_whole(spark):
-    """Each copy has another word in one of its ten lines."""
-    def copy(i):
-        lines = [[f"l{k}w{j}" for j in range(12)] for k in range(10)]
-        lines[i % 10][i % 12] = f"edit{i}"
-        return "\n".join(map(" ".join, lines))
-
-    rows = [(i, copy(i), "a") for i in range(300)]
-    cleaned = line_quality.clean(spark.createDataFrame(rows, "doc_id bigint, text string, source string")).cache()
-    assert {r["doc_id"]: r["text"] for r in cleaned.collect()} == {i: t for i, t, _ in rows}
-    assert near_dup.near_duplicates(cleaned).filter("kept").count() == 1
+def brute_verdicts(docs, limit=10, least=20):
+    """{doc_id: (kept, boilerplate words, cleaned text)} of rows (doc_id, text, host)."""
+    normal = lambda line: " ".join(WORD.findall(line)).lower()
+    lines = {i: [x for x in dict.fromkeys(map(normal, (t or "").split("\n"))) if x] for i, t, _ in docs}
+    holders = defaultdict(set)
+    for i, _, host in docs:
+        for x in lines[i]:
+            holders[host, x].add(tuple(lines[i]))
+    frequent = {i: {x for x in lines[i] if len(holders[host, x]) > limit} for i, _, host in docs}
+    passing = {i: not brute_statistics(t or "")[-1] for i, t, _ in docs}
+    first = {}
+    for i, _, host in sorted(docs):
+        if frequent[i] and passing[i]:
+            first.setdefault((host, frozenset(frequent[i])), i)
+    out = {}
+    for i, t, host in docs:
+        words = sum(len(x.split(" ")) for x in frequent[i])
+        whole = not frequent[i] or first.get((host, frozenset(frequent[i]))) == i
+        text = t if whole else "\n".join(x for x in t.split("\n") if normal(x) not in frequent[i])
+        out[i] = (passing[i] and (whole or len(WORD.findall(t)) - words >= least), words, text)
+    return out
+
+
+def edited_copies(first_id, n, lines=10, words=12):
+    """Copies of one text, each with another word in one of its lines."""
+    out = []
+    for i in range(n):
+        text = [[f"t{first_id}l{k}w{j}" for j in range(words)] for k in range(lines)]
+        text[i % lines][i % words] = f"edit{i}"
+        out.append((first_id + i, "\n".join(map(" ".join, text)), "a"))
+    return out
+
+
+def test_line_verdicts_match_brute_force(spark, sample_docs):
+    header = "\n".join(f"standing header line {k}" for k in range(20))
+    made = [(10**6 + i, f"{header}\n" + " ".join(f"own{i}x{j}" for j in range(i)), "a") for i in range(10, 40)] + edited_copies(2 * 10**6, 300)
+    rows = [tuple(r) for r in sample_docs.select("doc_id", "text", "source").collect()] + made
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string, source string").repartition(5).cache()
+    want = brute_verdicts(rows)
+    assert {r["doc_id"]: (r["kept"], r["frequent_words"]) for r in line_quality.judge(docs).collect()} == {i: w[:2] for i, w in want.items()}
+    assert {r["doc_id"]: r["text"] for r in line_quality.clean(docs).collect()} == {i: t for i, (kept, _, t) in want.items() if kept}
 
 
 # ------------------------------------------------------------ secrets
