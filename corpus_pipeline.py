@@ -31,9 +31,11 @@ def quality_rules(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_dup.near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("_id")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id")), "left_semi")
+    """Keep one document of each group of near-duplicates, and one of equal rows."""
+    kept = stored(near_dup.near_duplicates(docs).filter("kept").groupBy(F.col("doc_id").alias("_id")).agg(F.count("*").alias("_rows")), "kept")
+    rows = docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_id"))).drop("_id")
+    # Keys are rarely repeated; only rows with such keys are compared.
+    return rows.filter("_rows = 1").drop("_rows").unionByName(rows.filter("_rows > 1").drop("_rows").distinct())
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
