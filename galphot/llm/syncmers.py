@@ -6,6 +6,14 @@ is an anchor depends on its own words alone, so an edit disturbs only the anchor
 it touches, and a passage carries its anchors with it wherever it is moved. Any
 stretch of words has an anchor at least every K - S places.
 
+A fingerprint has the 64-bit hash of each anchor and where it first stands. Two texts are
+compared by position: of the anchors that both have, in the order of the first text, those
+count that follow each other in the second text too. So a moved passage costs one anchor,
+while words that merely recur in another order don't make texts alike.
+
+Text without spaces, as in Chinese or Thai, is cut into characters: a run of more than
+`LONGEST_WORD` of them counts as that many words.
+
 Everything is built of SQL functions. Equal texts have equal fingerprints.
 
 Defined results: a text of fewer than K words is one anchor; a text without words has
@@ -22,12 +30,23 @@ from pyspark.sql import functions as F
 from galphot.llm.line_quality import bind, words_of
 
 K, S = 5, 2
+LONGEST_WORD = 24
 #: Quantiles that key ranges are built of.
 CELLS = 256
 
 
+def tokens(text: Column) -> Column:
+    """The words of a text, long runs without spaces as characters."""
+
+    def cut(words: Column) -> Column:
+        pieces = F.flatten(F.transform(words, lambda w: F.when(F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+        return F.when(F.exists(words, lambda w: F.length(w) > LONGEST_WORD), pieces).otherwise(words)
+
+    return bind(words_of(F.coalesce(text.cast("string"), F.lit(""))), cut)
+
+
 def anchors(text: Column) -> Column:
-    """Every anchor of a text in order: an array of (position in words, hash)."""
+    """Every anchor of a text in order: an array of (hash, position in words)."""
 
     def of_hashes(words: Column) -> Column:
         inner = F.transform(F.sequence(F.lit(0), F.size(words) - S), lambda i: F.xxhash64(*[F.get(words, i + j) for j in range(S)]))
@@ -35,29 +54,43 @@ def anchors(text: Column) -> Column:
         def select(inner: Column) -> Column:
             def anchor(i: Column) -> Column:
                 run = [F.get(inner, i + j) for j in range(K - S + 1)]
-                return F.when(F.least(*run).isin(run[0], run[-1]), F.struct(i.alias("position"), F.hash(*[F.get(words, i + j) for j in range(K)]).alias("hash")))
+                return F.when(F.least(*run).isin(run[0], run[-1]), F.struct(F.xxhash64(*[F.get(words, i + j) for j in range(K)]).alias("hash"), i.alias("position")))
 
             return F.filter(F.transform(F.sequence(F.lit(0), F.size(words) - K), anchor), lambda a: a.isNotNull())
 
-        whole = F.array(F.struct(F.lit(0).alias("position"), F.hash(words).alias("hash")))
+        whole = F.array(F.struct(F.xxhash64(words).alias("hash"), F.lit(0).alias("position")))
         return F.when(F.size(words) >= K, bind(inner, select)).when(F.size(words) > 0, whole).otherwise(F.filter(whole, lambda a: F.lit(False)))
 
-    return bind(F.transform(words_of(F.coalesce(text.cast("string"), F.lit(""))), lambda w: F.xxhash64(w)), of_hashes)
+    return bind(F.transform(tokens(text), lambda w: F.xxhash64(w)), of_hashes)
 
 
 def fingerprint(text: Column) -> Column:
-    """The distinct anchor hashes of a text, ascending."""
-    return F.sort_array(F.array_distinct(anchors(text)["hash"]))
+    """The distinct anchors of a text by rising hash, each where it first stands."""
+    return bind(F.sort_array(anchors(text)), lambda a: F.filter(a, lambda x, i: (i == 0) | (F.get(a, i - 1)["hash"] != x["hash"])))
 
 
 def as_text(prints: Column) -> Column:
-    """A fingerprint as a string, 8 hexadecimal digits for each anchor."""
-    return F.array_join(F.transform(prints, lambda h: F.lpad(F.hex(h.cast("bigint").bitwiseAND(0xFFFFFFFF)), 8, "0")), "")
+    """A fingerprint as a string: 16 hexadecimal digits and a position for each anchor."""
+    return F.array_join(F.transform(prints, lambda a: F.concat(F.lpad(F.hex(a["hash"]), 16, "0"), F.lit("@"), a["position"].cast("string"))), " ")
 
 
 def likeness(a: Column, b: Column) -> Column:
-    """Shared anchors by the anchors of either, 0 to 1; 1 for two empty fingerprints."""
-    return bind(F.size(F.array_intersect(a, b)), lambda n: F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(n / (F.size(a) + F.size(b) - n)))
+    """Anchors that follow each other in both texts by the anchors of either, 0 to 1; 1 for two empty fingerprints."""
+    tagged = lambda prints, text: F.transform(prints, lambda x: F.struct(x["hash"].alias("hash"), F.lit(text).alias("text"), x["position"].alias("position")))
+
+    def pairs(every: Column) -> Column:
+        """Equal hashes are neighbours, that of the first text ahead."""
+        def pair(x: Column, i: Column) -> Column:
+            after = F.get(every, i + 1)
+            return F.when(after["hash"] == x["hash"], F.struct(x["position"].alias("a"), after["position"].alias("b")))
+
+        return F.sort_array(F.filter(F.transform(every, pair), lambda p: p.isNotNull()))
+
+    def share(found: Column) -> Column:
+        n = F.size(F.filter(found, lambda p, i: (i == 0) | (p["b"] > F.get(found, i - 1)["b"])))
+        return F.when(F.size(a) + F.size(b) == 0, F.lit(1.0)).otherwise(n / (F.size(a) + F.size(b) - n))
+
+    return bind(bind(F.sort_array(F.concat(tagged(a, 0), tagged(b, 1))), pairs), share)
 
 
 def key_range(docs: DataFrame, key: str) -> Column:
@@ -78,9 +111,9 @@ def key_range(docs: DataFrame, key: str) -> Column:
     return F.coalesce(bind(F.least(cell, F.lit(len(edges) - 1)), place), F.lit(-1))
 
 
-def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
+def with_next(docs: DataFrame, key: str, values: list[str], **derived: Column) -> DataFrame:
     """`docs` with next_<value> columns from the row with the next larger key; the last
-    row's next is the first.
+    row's next is the first. Columns in `derived` are computed after the shuffle, and have next_ columns too.
 
     Rows are dealt to about sqrt(rows) key ranges, each one window. The first row of
     a range is also sent to the range before it. What is broadcast or brought
@@ -95,15 +128,16 @@ def with_next(docs: DataFrame, key: str, values: list[str]) -> DataFrame:
         F.col("_before").isNull(), F.array(F.struct(F.lit(False).alias("copy"), F.col("_range").alias("range")))).otherwise(
         F.array(F.struct(F.lit(False).alias("copy"), F.col("_range").alias("range")), F.struct(F.lit(True).alias("copy"), F.col("_before").alias("range"))))))
     following = Window.partitionBy("_to.range").orderBy("_to.copy", key)
-    found = sent.select("*", *[F.lead(v).over(following).alias(f"next_{v}") for v in values])
+    there = sent.repartition("_to.range").withColumns(derived) if derived else sent
+    found = there.select("*", *[F.lead(v).over(following).alias(f"next_{v}") for v in [*values, *derived]])
     return found.filter("NOT _to.copy").drop("_range", "_first", "_before", "_to")
 
 
 def edited_texts(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: doc_id, text, fingerprint, those of the next document, and `edited`:
     the text with its last quarter replaced by the start of the next document."""
-    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text")).withColumn("prints", fingerprint(F.col("text")))
+    rows = docs.select(F.col(key).alias("doc_id"), F.coalesce(F.col(text).cast("string"), F.lit("")).alias("text"))
     n = F.length("text")
     quarter = F.floor(n / 4).cast("int")
-    return with_next(rows, "doc_id", ["text", "prints"]).withColumn(
+    return with_next(rows, "doc_id", ["text"], prints=fingerprint(F.col("text"))).withColumn(
         "edited", F.concat(F.substring("text", F.lit(1), n - quarter), F.substring(F.col("next_text"), F.lit(1), quarter))).drop("next_text")

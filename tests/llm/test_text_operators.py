@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+import xxhash
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -317,6 +318,55 @@ def test_key_ranges_stay_even_with_far_keys(spark):
     assert after == dict(zip(keys, keys[1:] + keys[:1]))
 
 
+def chained_hash(values):
+    """xxHash64 of strings or whole numbers, each with the hash before it as its seed."""
+    out = 42
+    for v in values:
+        out = xxhash.xxh64_intdigest(v.encode() if isinstance(v, str) else v.to_bytes(8, "little", signed=True), out % 2**64)
+        out -= (out >> 63) << 64
+    return out
+
+
+def brute_anchors(text):
+    """{hash: first position} of the closed syncmers of a text."""
+    words = [chained_hash([c]) for w in WORD.findall(text) for c in (w if len(w) > 24 else [w])]
+    if len(words) < 5:
+        return {chained_hash(words): 0} if words else {}
+    inner = [chained_hash(words[i:i + 2]) for i in range(len(words) - 1)]
+    found = {}
+    for i in range(len(words) - 4):
+        if min(inner[i:i + 4]) in (inner[i], inner[i + 3]):
+            found.setdefault(chained_hash(words[i:i + 5]), i)
+    return found
+
+
+def brute_likeness(a, b):
+    places = [b[h] for h in sorted(a, key=a.get) if h in b]
+    n = sum(i == 0 or places[i - 1] < p for i, p in enumerate(places))
+    return n / (len(a) + len(b) - n) if a or b else 1.0
+
+
+@pytest.mark.parametrize("which", ["sample_docs", "odd_docs"])
+def test_fingerprints_match_brute_force(which, request):
+    docs = request.getfixturevalue(which)
+    docs = docs.filter("doc_id % 9 = 0") if which == "sample_docs" else docs
+    for r in syncmers.edited_texts(docs).withColumn("edited_prints", syncmers.fingerprint(F.col("edited"))).select(
+            "*", syncmers.likeness(F.col("prints"), F.col("edited_prints")).alias("near"), syncmers.as_text(F.col("prints")).alias("string")).collect():
+        own, edited = brute_anchors(r["text"]), brute_anchors(r["edited"])
+        assert {a["hash"]: a["position"] for a in r["prints"]} == own
+        assert r["near"] == pytest.approx(brute_likeness(own, edited))
+        assert r["string"] == " ".join(f"{h % 2**64:016X}@{own[h]}" for h in sorted(own))
+
+
+def test_likeness_follows_order(spark):
+    part = lambda k: " ".join(f"p{k}w{j}" for j in range(40))
+    chinese = "".join(chr(0x4E00 + i * i * 7 % 900) for i in range(440))  # made up: no sense in it
+    pairs = [(part(1) + " " + part(2), part(2) + " " + part(1)), (part(1), " ".join(reversed(part(1).split()))), (chinese, chinese[:200] + "X" + chinese[201:]), ("", None)]
+    likeness = syncmers.likeness(syncmers.fingerprint(F.col("a")), syncmers.fingerprint(F.col("b")))
+    moved, reverse, edited, empty = (r["l"] for r in spark.createDataFrame([(i, *p) for i, p in enumerate(pairs)], "i int, a string, b string").select("i", likeness.alias("l")).orderBy("i").collect())
+    assert 0.7 < moved < 1 and reverse == 0 and 0.9 < edited < 1 and empty == 1
+
+
 def test_anchors_do_not_depend_on_context(spark):
     passage = " ".join(f"p{i * i % 97}" for i in range(80))
     rows = [("alone", passage), ("inside", "before it some words " * 9 + passage + " and after it more"), ("other", " ".join(f"q{i}" for i in range(80)))]
