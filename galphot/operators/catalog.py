@@ -111,19 +111,21 @@ def changed_galaxies(deliveries: DataFrame, since: str) -> DataFrame:
 def catalog_duplicate_report(deliveries: DataFrame) -> DataFrame:
     """Galaxies delivered more than once, and whether their values changed.
 
-    Distinct counts treat NULL as a value: count(DISTINCT x) plus one when a
-    NULL occurs. NaN equals NaN in Spark's grouping.
+    Equal rows are counted first, so what is then grouped by galaxy are its versions. NULL
+    and NaN count as values (NaN is the greatest number, and equals itself).
     """
-    def n_values(c: str) -> F.Column:
-        return F.count_distinct(c) + F.max(F.col(c).isNull().cast("int"))
-
-    rep = deliveries.groupBy("gal_id").agg(
-        F.count(F.lit(1)).alias("n_rows"),
-        F.count_distinct(F.struct(*deliveries.columns)).alias("n_versions"),
+    def changed(c: str) -> F.Column:
+        missing = F.count_if(F.col(c).isNull())
+        return F.coalesce(F.min(c) != F.max(c), F.lit(False)) | ((missing > 0) & (missing < F.count(F.lit(1))))
+
+    versions = deliveries.groupBy(*deliveries.columns).agg(F.count(F.lit(1)).alias("_n"))
+    rep = versions.groupBy("gal_id").agg(
+        F.sum("_n").alias("n_rows"),
+        F.count(F.lit(1)).alias("n_versions"),
         F.min("delivered_at").alias("first_delivered_at"),
         F.max("delivered_at").alias("last_delivered_at"),
-        (n_values("abs_mag") > 1).alias("abs_mag_changed"),
-        (n_values("z_obs") > 1).alias("z_obs_changed"),
+        changed("abs_mag").alias("abs_mag_changed"),
+        changed("z_obs").alias("z_obs_changed"),
     )
     return rep.filter(F.col("n_rows") > 1)
 
