@@ -163,5 +163,8 @@ def read_records(index: DataFrame, path: str) -> DataFrame:
                 i = j
 
     ship_package(index.sparkSession)
-    ranges = index.select("file", "offset", "length").repartition("file", F.floor(F.col("offset") / READ_TASK_BYTES))
+    # Index rows are tiny: tasks follow the bytes that they stand for.
+    size = index.agg(F.sum("length")).first()[0] or 0
+    tasks = max(index.sparkSession.sparkContext.defaultParallelism, -(-size // READ_TASK_BYTES))
+    ranges = index.select("file", "offset", "length").repartitionByRange(tasks, "file", "offset")
     return ranges.sortWithinPartitions("file", "offset").mapInPandas(read, RECORD_SCHEMA)
