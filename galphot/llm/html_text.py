@@ -15,6 +15,9 @@ the page's text, unless it names a container and there is article text outside i
 Where a page has hardly any known stop word, it is in another language, and long blocks
 are decided by their length and links alone.
 
+Elements and sections are numbered in page order, parents before children, so what holds for
+an element is added up or handed down in one pass, however deeply a page is nested.
+
 Defined results: a NULL or empty page, or one without article text, gives ''.
 Unclosed tags, stray closing tags and unclosed comments are read as browsers do
 as far as the standard library's tokeniser goes. Repeated rows give repeated results.
@@ -23,8 +26,11 @@ as far as the standard library's tokeniser goes. Repeated rows give repeated res
 from __future__ import annotations
 
 import re
+from bisect import bisect
+from collections import Counter
 from collections.abc import Iterator
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -69,26 +75,48 @@ LONG_WORDS, SHORT_WORDS, STOP_SHARE, LINK_SHARE = 25, 10, 0.2, 0.5
 KNOWN_SHARE, WORD_LENGTH = 0.03, 6
 
 
+class _Open(NamedTuple):
+    """An open element: what holds for the text inside it."""
+
+    tag: str
+    section: int
+    excluded: bool
+    article: bool
+    named: int  # the innermost element around it that a class, id or role may exclude, or -1
+    headline: bool  # inside an <h1>
+
+
+class _Block(NamedTuple):
+    text: str
+    linked: int  # characters inside links
+    section: int
+    excluded: bool
+    article: bool
+    named: int
+
+
 class _Blocks(HTMLParser):
-    """Collects (text, linked characters, innermost section, excluded, in article, named), where
-    `named` has the numbers of the elements around it that a class, id or role may exclude."""
+    """Collects the blocks of a page."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, int, bool, bool, tuple[int, ...]]] = [("", 0, False, False, ())]  # tag, section, excluded, in article, named
-        self.parent = [-1]
+        self.open = [_Open("", 0, False, False, -1, False)]
+        self.tags: Counter[str] = Counter()  # of the open elements
+        self.parent = [-1]  # of each section
         self.links, self.linked, self.parts = 0, 0, []
-        self.blocks: list[tuple[str, int, int, bool, bool, tuple[int, ...]]] = []
-        self.containers: list[bool] = []  # of each named element: whether a name starts with the excluding word
-        self.wrappers: set[int] = set()  # named elements that hold an article
+        self.blocks: list[_Block] = []
+        # Of each named element: the named element around it, whether a name starts with the
+        # excluding word, and whether it holds an article.
+        self.around: list[int] = []
+        self.container: list[bool] = []
+        self.wrapper: list[bool] = []
 
     def end_block(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            _, section, excluded, article, named = self.open[-1]
-            if article and any(x[0] == "h1" for x in self.open):
-                named = ()
-            self.blocks.append((text, self.linked, section, excluded, article, named))
+            last = self.open[-1]
+            named = -1 if last.article and last.headline else last.named
+            self.blocks.append(_Block(text, self.linked, last.section, last.excluded, last.article, named))
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -100,10 +128,10 @@ class _Blocks(HTMLParser):
             self.parts.append("\n")
             return
         names = [re.split(r"[^a-z]+", name) for k, v in attrs if v and k in ("class", "id", "role") for name in v.lower().split()]
-        if self.open[-1][3]:  # an article's header holds its heading
+        if self.open[-1].article:  # an article's header holds its heading
             names = [[w for w in name if w != "header"] for name in names]
         other = any(not OTHER_ROLES.isdisjoint(name) for name in names) and tag not in ("html", "body", "article", "main")
-        if self.open[-1][3] and re.fullmatch("h[1-6]", tag):
+        if self.open[-1].article and re.fullmatch("h[1-6]", tag):
             other = False
         container = any(name and name[0] in OTHER_ROLES for name in names)
         if tag in INLINE:
@@ -112,24 +140,32 @@ class _Blocks(HTMLParser):
                 self.push(tag, False, other, container)
             return
         self.end_block()
-        last = self.open[-1][0]
+        last = self.open[-1].tag
         if last == tag in SELF_ENDING or last == "p" and tag in ENDS_PARAGRAPH or last == "head" and tag not in IN_HEAD:
-            self.open.pop()
+            self.close_from(len(self.open) - 1)
         if tag in VOID:
             return
-        self.push(tag, tag in EXCLUDED and not (tag == "header" and self.open[-1][3]), other, container)
+        self.push(tag, tag in EXCLUDED and not (tag == "header" and self.open[-1].article), other, container)
 
     def push(self, tag: str, excluded: bool, other: bool, container: bool) -> None:
-        _, section, above, article, named = self.open[-1]
-        if tag in ARTICLE:
-            self.wrappers.update(named)
+        _, section, above, article, named, headline = self.open[-1]
+        if tag in ARTICLE and named >= 0:
+            self.wrapper[named] = True
         if other:
-            named += (len(self.containers),)
-            self.containers.append(container)
+            self.around.append(named)
+            self.container.append(container)
+            self.wrapper.append(False)
+            named = len(self.around) - 1
         if tag not in SELF_ENDING and not re.fullmatch("h[1-6]", tag):
             self.parent.append(section)
             section = len(self.parent) - 1
-        self.open.append((tag, section, above or excluded, article or tag in ARTICLE, named))
+        self.tags[tag] += 1
+        self.open.append(_Open(tag, section, above or excluded, article or tag in ARTICLE, named, headline or tag == "h1"))
+
+    def close_from(self, i: int) -> None:
+        """End the open elements from number i on."""
+        self.tags.subtract(x.tag for x in self.open[i:])
+        del self.open[i:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag == "a":
@@ -137,12 +173,12 @@ class _Blocks(HTMLParser):
         if tag == "br":
             self.parts.append("\n")
             return
-        for i in range(len(self.open) - 1, 0, -1):
-            if self.open[i][0] == tag:
+        for i in range(len(self.open) - 1, 0, -1) if self.tags[tag] else ():
+            if self.open[i].tag == tag:
                 self.end_block()
-                del self.open[i:]
+                self.close_from(i)
                 return
-            if tag in SELF_ENDING and self.open[i][0] not in SELF_ENDING and self.open[i][0] not in INLINE:
+            if tag in SELF_ENDING and self.open[i].tag not in SELF_ENDING and self.open[i].tag not in INLINE:
                 break
         if tag not in INLINE:
             self.end_block()
@@ -171,23 +207,39 @@ def _first_pass(text: str, linked: int, excluded: bool, article: bool, known: bo
     return None if article or len(words) < LONG_WORDS or stops else False
 
 
-def _excluded(parser: _Blocks) -> list[tuple[str, int, int, bool, bool]]:
+def _excluded(parser: _Blocks) -> list[_Block]:
     """The parser's blocks, with what a class, id or role excludes marked as excluded."""
-    blocks = parser.blocks
-    believed = set(range(len(parser.containers))) - parser.wrappers
-    if believed and any(b[5] for b in blocks):
-        held = dict.fromkeys(believed, 0)
-        total = 0
-        for text, linked, _, excluded, _, named in blocks:
-            if not excluded and linked <= LINK_SHARE * len(text):
-                total += len(text)
-                for i in believed.intersection(named):
-                    held[i] += len(text)
-        for i in [i for i in believed if 2 * held[i] > total]:
-            outside = (b for b in blocks if i not in b[5] and believed.isdisjoint(b[5]))
-            if not any(b[4] and not b[3] or parser.containers[i] and _first_pass(*b[:2], b[3], b[4]) for b in outside):
-                believed.discard(i)
-    return [(text, linked, section, excluded or not believed.isdisjoint(named), article) for text, linked, section, excluded, article, named in blocks]
+    around, wrapper = parser.around, parser.wrapper
+    held, total = [0] * len(around), 0
+    for block in parser.blocks:
+        if not block.excluded and block.linked <= LINK_SHARE * len(block.text):
+            total += len(block.text)
+            if block.named >= 0:
+                held[block.named] += len(block.text)
+    for i in range(len(around) - 1, -1, -1):
+        if around[i] >= 0:
+            held[around[i]] += held[i]
+            wrapper[around[i]] |= wrapper[i]
+    # The innermost believed element around each named one, itself included. Entry -1 stands for none.
+    believed = [-1] * (len(around) + 1)
+    for i, outer in enumerate(around):
+        believed[i] = believed[outer] if wrapper[i] else i
+    inside: dict[int, list[_Block]] = {}
+    for block in parser.blocks:
+        inside.setdefault(believed[block.named], []).append(block)
+    # Elements with most of the text lie in each other. From the outermost on, each is
+    # believed only if there is article text outside it; what it held is outside from then on.
+    dropped = {-1}
+    article = text = False
+    new = inside.get(-1, [])
+    for i in [i for i in range(len(around)) if believed[i] == i and 2 * held[i] > total]:
+        article = article or any(b.article and not b.excluded for b in new)
+        text = text or any(_first_pass(b.text, b.linked, b.excluded, b.article) for b in new)
+        if article or parser.container[i] and text:
+            break
+        dropped.add(i)
+        new = inside.get(i, [])
+    return [b._replace(excluded=b.excluded or believed[b.named] not in dropped) for b in parser.blocks]
 
 
 def main_blocks(html: str | None) -> list[str]:
@@ -197,39 +249,50 @@ def main_blocks(html: str | None) -> list[str]:
     parser.close()
     parser.end_block()
     blocks = _excluded(parser)
-    first = [_first_pass(text, linked, excluded, article) for text, linked, _, excluded, article in blocks]
+    first = [_first_pass(b.text, b.linked, b.excluded, b.article) for b in blocks]
     if True not in first:
-        words = [w for text, _, _, excluded, _ in blocks if not excluded for w in text.split()]
+        words = [w for b in blocks if not b.excluded for w in b.text.split()]
         if _stop_words(words) < KNOWN_SHARE * len(words):
-            first = [_first_pass(text, linked, excluded, article, False) for text, linked, _, excluded, article in blocks]
-    # Per section, the decided blocks right in it, and those in it or in sections below it.
+            first = [_first_pass(b.text, b.linked, b.excluded, b.article, False) for b in blocks]
+    return [b.text for b, label in zip(blocks, _second_pass(blocks, first, parser.parent)) if label]
+
+
+def _second_pass(blocks: list[_Block], first: list[bool | None], parent: list[int]) -> list[bool]:
+    """The labels of all blocks: open ones take that of the nearest decided block."""
+    decided = [i for i, (label, block) in enumerate(zip(first, blocks)) if label is not None and not block.excluded]
     own: dict[int, list[int]] = {}
-    decided: dict[int, list[int]] = {}
+    for i in decided:
+        own.setdefault(blocks[i].section, []).append(i)
+    # The decided blocks in a section or below it follow each other: they are decided[start:end].
+    start, end = [len(decided)] * len(parent), [0] * len(parent)
+    for at, i in enumerate(decided):
+        section = blocks[i].section
+        start[section], end[section] = min(start[section], at), at + 1
+    for section in range(len(parent) - 1, 0, -1):
+        outer = parent[section]
+        start[outer], end[outer] = min(start[outer], start[section]), max(end[outer], end[section])
+    # The innermost section around each one, itself included, that holds a decided block.
+    home = [-1] * (len(parent) + 1)
+    for section, outer in enumerate(parent):
+        home[section] = section if end[section] else home[outer]
+    labels = []
     for i, (label, block) in enumerate(zip(first, blocks)):
-        if label is not None and not block[3]:
-            section = block[2]
-            own.setdefault(section, []).append(i)
-            while section >= 0:
-                decided.setdefault(section, []).append(i)
-                section = parser.parent[section]
-    out = []
-    for i, (text, _, section, _, article) in enumerate(blocks):
-        label = first[i]
         if label is None:
-            while section >= 0 and section not in decided:
-                section = parser.parent[section]
-            label = _nearest(own.get(section) or decided[section], i, first) if section >= 0 else article
-        if label:
-            out.append(text)
-    return out
-
-
-def _nearest(decided: list[int], i: int, labels: list[bool | None]) -> bool:
-    """The label of the decided block nearest to block i; good wins a tie."""
-    from bisect import bisect
-
-    at = bisect(decided, i)
-    near = decided[max(0, at - 1):at + 1]
+            section = home[block.section]
+            if section < 0:
+                label = block.article
+            elif section in own:
+                label = _nearest(own[section], 0, len(own[section]), i, first)
+            else:
+                label = _nearest(decided, start[section], end[section], i, first)
+        labels.append(label)
+    return labels
+
+
+def _nearest(decided: list[int], start: int, end: int, i: int, labels: list[bool | None]) -> bool:
+    """The label of the block of decided[start:end] nearest to block i; good wins a tie."""
+    at = bisect(decided, i, start, end)
+    near = decided[max(start, at - 1):min(end, at + 1)]
     least = min(abs(j - i) for j in near)
     return any(labels[j] for j in near if abs(j - i) == least)
 

@@ -118,6 +118,15 @@ def test_main_text_is_the_article(spark, sf001):
 
 # ------------------------------------------------------------ archives
 
+def test_main_text_of_very_deep_pages():
+    text = "The old house is by the river and it was built by the people who lived in it for many years with all of their own hands."
+    deep = 20_000
+    assert html_text.main_blocks("<div class=ad>" * deep + f"<p>{text}" + "</div>" * deep + f"<p>{text} Then they left.") == [f"{text} Then they left."]
+    assert html_text.main_blocks("<div class=ad>" * deep + f"<article><p>{text}</article>") == [text]
+    # Open blocks in every section, decided by the one long block.
+    assert html_text.main_blocks("<div>Of a day" * deep + f"<p>{text}" + "</b></div>" * deep) == ["Of a day"] * deep + [text]
+
+
 def test_archives_round_trip(spark):
     long = "é<p>" * 400
     rows = [(1, "http://a/ x\n", long), (2, None, long), (9, "http://b/", long), (3, "u", "short"), (4, "u", "short"), (5, "u", None), (-6, "u", "\r\n\r\nWARC/1.0\r\n"), (None, "u", "y" * 2000)]
