@@ -9,7 +9,10 @@
 4. Inside a family, signatures are compared first; pairs whose estimated
    similarity could reach the threshold are confirmed on the full sets. A large
    family is cut into blocks, and each pair of blocks is one bounded piece of work.
-   A piece returns only the links that join something new, never all pairs.
+   Where that would copy more texts, as in long chains of texts that only resemble
+   their neighbours, it is compared band by band instead: the texts that share a
+   band are a family of their own. A piece returns only the links that join
+   something new, never all pairs.
 5. Connected components of the confirmed links are the near-duplicate groups.
 
 With 40 bands of 7, two sets at a similarity of 0.85 share no band with a
@@ -29,7 +32,7 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from galphot.llm import texthash as H
@@ -39,6 +42,8 @@ from galphot.session import ship_package
 BANDS, ROWS = 40, 7
 #: Bounds of one block of a large family: documents, and shingles over all of them.
 BLOCK_DOCS, BLOCK_SHINGLES = 1000, 1_000_000
+#: So few texts are compared on their full sets at once, without signatures.
+FEW = 6
 #: Standard errors of the signature estimate below the threshold that are still confirmed.
 MARGIN = 5.5
 
@@ -93,17 +98,44 @@ def sketches(docs: DataFrame, words: int, key: str = "doc_id", text: str = "text
         sketch, "id bigint, n_shingles bigint, set_a bigint, set_b bigint, bands array<bigint>")
 
 
+def _blocks(n: str, shingles: str) -> Column:
+    """Into how many blocks a family of `n` texts with so many shingles is cut."""
+    return F.greatest(F.ceil(F.expr(n) / BLOCK_DOCS), F.ceil(F.expr(shingles) / BLOCK_SHINGLES))
+
+
+def _dealt(members: DataFrame) -> DataFrame:
+    return members.select("id", "family", F.pmod(F.xxhash64("id"), F.col("blocks")).alias("block"), "blocks")
+
+
 def families(classes: DataFrame) -> DataFrame:
-    """(id, family, block, blocks) of every class that shares a band with another."""
+    """(id, family, block, blocks) of every class that shares a band with another.
+
+    A class is in one family, or in several where a large family is compared band by band.
+    """
     rows = classes.select("id", F.explode("bands").alias("band"))
     shared = rows.groupBy("band").agg(F.min("id").alias("first"), F.count("*").alias("n")).filter("n > 1")
     links = rows.join(shared, "band").filter("id != first").select("id", "first").distinct()
-    members = connected_components(links).join(classes.select(F.col("id").alias("node"), "n_shingles"), "node")
-    size = members.groupBy("component").agg(
-        F.greatest(F.ceil(F.count("*") / BLOCK_DOCS), F.ceil(F.sum("n_shingles") / BLOCK_SHINGLES)).alias("blocks"))
-    return members.join(size, "component").select(
-        F.col("node").alias("id"), F.col("component").alias("family"),
-        F.pmod(F.xxhash64("node"), F.col("blocks")).alias("block"), "blocks")
+    members = connected_components(links).select(F.col("node").alias("id"), F.col("component").alias("family")).join(
+        classes.select("id", "n_shingles"), "id")
+    size = members.groupBy("family").agg(F.count("*").alias("n"), _blocks("count(*)", "sum(n_shingles)").alias("blocks"))
+    members = stored(members.join(size, "family"), "near-dup")
+    large = members.filter("blocks > 1")
+    if large.isEmpty():
+        return _dealt(members)
+    by_band = stored(band_families(large.join(classes.select("id", "bands"), "id")), "near-dup")
+    cheaper = by_band.groupBy("family").agg(F.sum("blocks").alias("copies")).join(
+        large.select("family", (F.col("n") * F.col("blocks")).alias("in_blocks")).distinct(), "family").filter("copies < in_blocks").select("family")
+    return _dealt(members.join(cheaper, "family", "left_anti")).unionByName(
+        _dealt(by_band.join(cheaper, "family", "left_semi").drop("family").withColumnRenamed("band", "family")))
+
+
+def band_families(members: DataFrame) -> DataFrame:
+    """(id, family, band, blocks): the texts of each family that share a band, once for bands shared by the same texts."""
+    rows = members.select("id", "family", "n_shingles", F.explode("bands").alias("band"))
+    shared = rows.groupBy("family", "band").agg(
+        F.count("*").alias("n"), F.bit_xor(F.xxhash64("id")).alias("who"), F.sum("id").alias("ids"), _blocks("count(*)", "sum(n_shingles)").alias("blocks")).filter("n > 1")
+    once = shared.groupBy("family", "n", "who", "ids").agg(F.min("band").alias("band"), F.first("blocks").alias("blocks"))
+    return rows.select("id", "family", "band").join(once.select("family", "band", "blocks"), ["family", "band"])
 
 
 def new_links(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percent: int) -> list[tuple[int, int]]:
@@ -113,7 +145,7 @@ def new_links(ids: list[int], sets: list[np.ndarray], sides: np.ndarray, percent
     document is not compared with those it is already joined to.
     """
     n = len(ids)
-    sigs = np.stack([signature(s) for s in sets])
+    sigs = np.stack([signature(s) for s in sets]) if n > FEW else np.zeros((n, BANDS * ROWS), np.uint32)
     sizes = np.array([len(s) for s in sets])
     t = percent / 100
     least = t - MARGIN * np.sqrt(t * (1 - t) / sigs.shape[1])
@@ -145,24 +177,29 @@ def confirmed_links(texts: DataFrame, words: int, percent: int) -> DataFrame:
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The rows of a piece follow each other, so one piece is held at a time."""
-        held: list[pd.DataFrame] = []
-
-        def finish() -> pd.DataFrame:
-            piece = pd.concat(held) if len(held) > 1 else held[0]
-            sets = list(H.shingle_sets(piece["text"].tolist(), words))
-            return pd.DataFrame(new_links(piece["id"].tolist(), sets, (piece["block"] != piece["low"]).to_numpy().astype(int), percent),
-                                columns=["u", "v"], dtype="int64")
-
+        held: list[tuple[int, str, int]] = []
+        last = None
+        links: list[tuple[int, int]] = []
         for batch in batches:
             keys = batch[["family", "low", "high"]].to_numpy()
+            rows = list(zip(batch["id"].tolist(), batch["text"].tolist(), (batch["block"] != batch["low"]).tolist()))
             cuts = np.flatnonzero((keys[1:] != keys[:-1]).any(axis=1)) + 1
             for a, b in zip([0, *cuts], [*cuts, len(batch)]):
-                if held and tuple(held[-1][["family", "low", "high"]].iloc[-1]) != tuple(keys[a]):
-                    yield finish()
-                    held = []
-                held.append(batch.iloc[a:b])
-        if held:
-            yield finish()
+                if a == b:
+                    continue
+                if tuple(keys[a]) != last:
+                    links += piece_links(held)
+                    held, last = [], tuple(keys[a])
+                held += rows[a:b]
+            yield pd.DataFrame(links, columns=["u", "v"], dtype="int64")
+            links = []
+        yield pd.DataFrame(piece_links(held), columns=["u", "v"], dtype="int64")
+
+    def piece_links(rows: list[tuple[int, str, int]]) -> list[tuple[int, int]]:
+        if len(rows) < 2:
+            return []
+        ids, texts, sides = zip(*rows)
+        return new_links(list(ids), list(H.shingle_sets(list(texts), words)), np.array(sides, dtype=int), percent)
 
     other = F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))
     pieces = texts.withColumn("other", other).select(
@@ -183,7 +220,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, key: str
         sketch.filter("set_a IS NOT NULL AND id IS NOT NULL").groupBy("set_a", "set_b")
         .agg(F.min("id").alias("id"), F.first("n_shingles").alias("n_shingles"), F.first("bands").alias("bands")), "near-dup")
     family = families(classes)
-    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")).join(family, "id").dropDuplicates(["id"])
+    texts = docs.select(F.col(key).cast("bigint").alias("id"), F.col(text).cast("string").alias("text")).join(family, "id").dropDuplicates(["id", "family"])
     groups = connected_components(confirmed_links(texts, words, percent))
     named = classes.join(groups.withColumnRenamed("node", "id"), "id", "left").select(
         "set_a", "set_b", F.coalesce("component", "id").alias("component"))

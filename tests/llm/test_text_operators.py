@@ -70,6 +70,21 @@ def test_near_duplicates_of_a_large_family_in_blocks(spark, monkeypatch):
     assert got == brute_groups(dict(rows), 3, 85)
 
 
+def test_near_duplicates_of_a_long_chain(spark, monkeypatch):
+    """Windows moved along one row of words: each text resembles its neighbours, and some are near enough to link."""
+    monkeypatch.setattr(near_dup, "BLOCK_DOCS", 8)
+    rng = np.random.default_rng(8)
+    starts = np.cumsum(rng.choice([6, 25, 30], 400))
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(at, at + 200))) for i, at in enumerate(starts.tolist())], "doc_id bigint, text string")
+    repeated = docs.unionByName(docs.filter("doc_id % 7 = 0"))
+    family = near_dup.families(near_dup.sketches(docs, 3).cache())
+    assert family.groupBy("id").count().filter("count > 1").count() > 200  # compared band by band
+    assert family.groupBy("family").count().agg({"count": "max"}).first()[0] < 30
+    got = {r[0]: (r[1], r[2]) for r in near_dup.near_duplicates(repeated, 3, 85).drop("kept").collect()}
+    assert got == brute_groups({r[0]: r[1] for r in docs.collect()}, 3, 85)
+    assert 10 < len({group for _, group in got.values()}) < 390
+
+
 def test_near_duplicates_of_odd_texts(odd_docs, no_docs):
     got = {r[0]: (r[1], r[2]) for r in near_dup.near_duplicates(odd_docs, 3, 85).drop("kept").collect()}
     assert got == brute_groups(texts_of(odd_docs), 3, 85)
