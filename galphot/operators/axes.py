@@ -88,7 +88,7 @@ def node_table(spark: SparkSession, ax: GridAxes, partitions: int | None = None)
     """
     n_sed, n_ext, n_ebv, n_z = ax.shape
     if partitions is None:
-        partitions = max(1, min(512, ax.n_nodes // 200_000 + 1))
+        partitions = ax.n_nodes // 200_000 + 1
     idx = F.col("id")
     i_z = (idx % n_z).cast("int")
     i_ebv = (F.floor(idx / F.lit(n_z)) % n_ebv).cast("int")

@@ -41,7 +41,7 @@ def validate_band_config(config: DataFrame, lines: DataFrame) -> DataFrame:
     by_set = Window.partitionBy("config", "band", "frame")
     by_row = Window.partitionBy("config", "config_order", "band", "frame", "medium")
     rows = (
-        norm.join(F.broadcast(known), "band", "left")
+        norm.join(known, "band", "left")
         .withColumn("_n_air", F.sum((F.col("medium") == "air").cast("int")).over(by_set))
         .withColumn("_n_vac", F.sum((F.col("medium") == "vacuum").cast("int")).over(by_set))
         .withColumn("_n_same", F.count(F.lit(1)).over(by_row))
@@ -82,7 +82,7 @@ def select_bands(config: DataFrame, lines: DataFrame, check: bool = True) -> Dat
         check_band_config(config, lines)
     norm = normalize_band_config(config).filter(F.col("frame").isin(*FRAMES))
     known = filter_bands(lines)
-    listed = norm.join(F.broadcast(known), "band", "left_semi")
+    listed = norm.join(known, "band", "left_semi")
     grid_cfg = listed.groupBy("band").agg(
         F.max_by("config", F.struct("config_order", "config")).alias("grid_config")
     )
