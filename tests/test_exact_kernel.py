@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 
 from galphot import queries
+from galphot.operators import exact
 from galphot.operators import spectral as S
 
 
@@ -61,3 +62,10 @@ def test_only_samples_that_a_filter_sees_are_built(spark, sf0001, monkeypatch):
     assert terms.cont[0, 0] > 0
     seen = len(S.band_weights(lib.filters["ref_r01"]).idx) * 1.5 + len(S.band_weights(lib.filters["cam_g"]).idx) / 2
     assert sum(built) == pytest.approx(seen, abs=10)
+
+
+def test_lines_are_joined_without_a_second_merge_of_the_deliveries(spark, sf0001):
+    ctx = queries.context(spark, sf0001)
+    rows = exact.with_lines(ctx.clean(), ctx.inputs.emission_lines)
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Relation [" in line and "healpix_id" in line for line in plan.splitlines()) == 1
