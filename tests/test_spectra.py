@@ -98,3 +98,9 @@ def test_emission_line_spectra(spark, sf0001):
         g = got[got.gal_id == gid]
         assert set(g.i) == set(np.nonzero(near)[0])
         assert np.allclose(g.value.to_numpy(dtype=float), want[g.i.to_numpy()], rtol=1e-10, atol=1e-30)
+
+
+def test_line_samples_are_not_grouped(spark, sf0001):
+    """Lines are grouped by galaxy below the step that spreads them over samples."""
+    plan = queries.add_emission_lines(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode") < plan.index("Aggregate")
