@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from galphot import queries
 from galphot.operators.axes import GridAxes
+from galphot.operators.grid import lookup_udf
 from galphot.plans import grid_store
 from galphot.plans.grid_store import GridStore, band_fingerprints
 
@@ -71,3 +72,19 @@ def test_a_stopped_build_goes_on_with_the_bands_not_complete(spark, sf0001, monk
     assert set(store.committed()) == {"cam_g"}
     fps = store.build(curves, grid_config, axes, group_size=1)
     assert store.committed() == fps and groups == [["cam_g"], ["cam_r"], ["cam_r"], ["ref_r01"]]
+
+
+def test_lookups_read_grids_that_the_driver_never_holds(spark, sf0001, monkeypatch):
+    curves = queries.context(spark, sf0001).inputs.curves()
+    ax = GridAxes("tiny", (0.0, 1.0, 2.0), (0.0, 1.0), (0.0, 0.25), (0.0, 0.5, 1.0))
+    bands = ["cam_g", "cam_r"]
+    store = GridStore(spark, tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/grids")
+    fps = store.build(curves, dict.fromkeys(bands, "tiny"), {"tiny": ax})
+    nodes = store.read(fps)
+    monkeypatch.setattr(type(nodes), "toArrow", None)
+    found = lookup_udf([store.grid(b, fps[b]) for b in bands], ax)
+    sed, ext, ebv, z = (F.element_at(F.array(*map(F.lit, ax.axis(a))), F.col(i) + 1) for a, i in (("sed", "i_sed"), ("ext", "i_ext"), ("ebv", "i_ebv"), ("z_obs", "i_z")))
+    rows = nodes.select("band", "flux", found(sed, ext, ebv, z).alias("g")).collect()
+    assert len(rows) == 2 * 36
+    for r in rows:
+        assert r.g[bands.index(r.band)] == pytest.approx(r.flux, rel=1e-12)
