@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from galphot import queries
@@ -64,6 +65,23 @@ def test_only_samples_that_a_filter_sees_are_built(spark, sf0001, monkeypatch):
     assert sum(built) == pytest.approx(seen, abs=10)
 
 
+def test_a_spectrum_is_shifted_once_for_all_bands_and_the_reference(spark, sf0001, monkeypatch):
+    lib, calls, shifted = queries.context(spark, sf0001).library().value, [], S.shifted
+    monkeypatch.setattr(S, "shifted", lambda *args: calls.append(1) or shifted(*args))
+    x, none = np.ones(3), np.full((3, 1), np.nan)
+    both, apart = [S.exact_terms(lib, "ref_r01", bands, x, x, 0.2 * x, x, 0 * x, none, none, none, 3.1)
+                   for bands in (["cam_g", "ref_r01", "nir_h"], ["cam_g"])]
+    assert len(calls) == 3 + 2 * 3
+    np.testing.assert_allclose(both.fnu_obs, apart.fnu_obs, rtol=1e-13)
+
+
+def test_lists_with_nulls_and_of_any_length_become_rows():
+    lists = pa.array([[1.0, 2.0], None, [], [3.0]], pa.list_(pa.float64()))
+    np.testing.assert_array_equal(exact.padded(lists), [[1, 2], [np.nan] * 2, [np.nan] * 2, [3, np.nan]])
+    np.testing.assert_array_equal(exact.padded(lists[1:3]), [[np.nan]] * 2)
+    assert exact.as_lists(np.array([[1.0, 2.0], [3.0, 4.0]])).to_pylist() == [[1, 2], [3, 4]]
+
+
 def test_lines_are_joined_without_a_second_merge_of_the_deliveries(spark, sf0001):
     ctx = queries.context(spark, sf0001)
     rows = exact.with_lines(ctx.clean(), ctx.inputs.emission_lines)
