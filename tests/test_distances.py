@@ -83,3 +83,9 @@ def test_luminosity_function_counts_every_clean_galaxy(spark, odd):
     r = rows.iloc[0]
     volume = 4 * np.pi / 3 * (comoving(r.z_bin + 0.25) ** 3 - comoving(r.z_bin) ** 3)
     assert r.volume_mpc3 == pytest.approx(volume, rel=1e-9) and r.phi == pytest.approx(r.n / (0.5 * volume), rel=1e-9)
+
+
+def test_a_distance_is_a_short_expression(spark, capsys):
+    """Java doesn't compile the very long methods that a term for each node of the integral makes."""
+    spark.range(3).select(comoving_distance(F.col("id") * 1.0)).explain()
+    assert capsys.readouterr().out.lower().count("power(") < 10
