@@ -87,3 +87,34 @@ def test_lines_are_joined_without_a_second_merge_of_the_deliveries(spark, sf0001
     rows = exact.with_lines(ctx.clean(), ctx.inputs.emission_lines)
     plan = rows._jdf.queryExecution().optimizedPlan().toString()
     assert sum("Relation [" in line and "healpix_id" in line for line in plan.splitlines()) == 1
+
+
+@pytest.mark.parametrize("n", [1, 3, 5, 20])
+def test_galaxies_taken_together_keep_their_own_spectra(spark, sf0001, n):
+    lib, none = queries.context(spark, sf0001).library().value, np.full((n, 1), np.nan)
+    sed, ext, ebv, z = np.linspace(0.2, 9, n), np.arange(n) % 3 * 1.0, np.linspace(0.1, 0.5, n), np.linspace(2, 0, n)
+    want, _ = whole_spectra(lib, [], sed, ext, ebv, z, np.zeros(n), (5007.0, 3.5, 0.0))
+    got = S.exact_terms(lib, "ref_r01", [], sed, ext, ebv, z, np.zeros(n), none, none, none, 3.1)
+    np.testing.assert_allclose([got.fnu_rest, got.fnu_obs], want, rtol=1e-11)
+
+
+def test_the_reference_band_is_integrated_for_blocks_of_galaxies(spark, sf0001, monkeypatch):
+    lib, rng, n, alone = queries.context(spark, sf0001).library().value, np.random.default_rng(6), 64, []
+    sed, ext, ebv, z = rng.uniform(0, len(lib.templates) - 1, n), rng.integers(0, len(lib.dust), n) * 1.0, rng.uniform(0.01, 0.5, n), rng.uniform(0, 6, n)
+    none = np.full((n, 1), np.nan)
+    want, _ = whole_spectra(lib, [], sed, ext, ebv, z, np.zeros(n), (5007.0, 3.5, 0.0))
+    samples, block, built = S.DustySpectra.samples, S.DustySpectra.block, []
+
+    def counted(self, *args):
+        out = block(self, *args)
+        built.append(out.size)
+        return out
+
+    monkeypatch.setattr(S.DustySpectra, "samples", lambda self, *args: alone.append(args) or samples(self, *args))
+    monkeypatch.setattr(S.DustySpectra, "block", counted)
+    got = S.exact_terms(lib, "ref_r01", [], sed, ext, ebv, z, np.zeros(n), none, none, none, 3.1)
+    assert not alone
+    # At rest, and what the filter sees once shifted: no more than at rest for all.
+    assert sum(built) < 2 * n * len(S.band_weights(lib.filters["ref_r01"]).idx)
+    np.testing.assert_allclose(got.fnu_rest, want[0], rtol=1e-11)
+    np.testing.assert_allclose(got.fnu_obs, want[1], rtol=1e-11, atol=1e-300)
