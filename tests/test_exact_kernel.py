@@ -118,3 +118,12 @@ def test_the_reference_band_is_integrated_for_blocks_of_galaxies(spark, sf0001,
     assert sum(built) < 2 * n * len(S.band_weights(lib.filters["ref_r01"]).idx)
     np.testing.assert_allclose(got.fnu_rest, want[0], rtol=1e-11)
     np.testing.assert_allclose(got.fnu_obs, want[1], rtol=1e-11, atol=1e-300)
+
+
+@pytest.mark.parametrize(("low", "high", "by_nodes"), [(0.0, 0.3, True), (0.05, 0.05, True), (-0.2, 0.1, True), (0.0, 50.0, False)])
+def test_exponentials_by_nodes_equal_those_computed_one_by_one(low, high, by_nodes):
+    logs, factors, out = np.linspace(-9, 0, 500), np.linspace(low, high, 101), np.empty((101, 500))
+    some = S.Exponentials(logs, factors)
+    some.rows(factors, out)
+    assert (some.nodes is not None) == by_nodes
+    np.testing.assert_allclose(out, np.exp(np.outer(factors, logs)), rtol=1e-13)
