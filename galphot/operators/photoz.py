@@ -34,7 +34,7 @@ def model_fluxes(tracks: DataFrame, igm: IgmTable | None, bands: Sequence[str])
     wide = tracks.filter(F.col("band").isin(*bands)).groupBy("curve_id", "z").agg(*[F.max(F.when(F.col("band") == b, flux)).alias(f"_m_{b}") for b in bands])
     if igm is not None:
         wide = with_igm(wide, F.col("z"), igm)
-    seen = [F.col(f"_m_{b}") * (F.col(f"_igm_{b}") if igm is not None and b in igm.bands else F.lit(1.0)) for b in bands]
+    seen = [F.col(f"_m_{b}") * (F.col("_igm")[igm.bands.index(b)] if igm is not None and b in igm.bands else F.lit(1.0)) for b in bands]
     rows = wide.select("curve_id", "z", F.array(*seen).alias("m"))
     return rows.filter(F.forall("m", lambda x: F.coalesce(x > 0, F.lit(False))))
 

@@ -9,6 +9,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from galphot import queries
+from galphot.operators.fluxes import with_igm
+from galphot.operators.grid import multilinear
 from galphot.session import read_table
 
 BANDS = {"cam_u": "cam_u", "nir_j": "nir_j", "ref_r01_abs": "ref_r01", "cam_g_abs": "cam_g"}
@@ -96,3 +98,29 @@ def test_exact_catalogue_equals_the_exact_fluxes(spark, sf0001):
     stored = queries.exact_catalog_fluxes(spark, sf0001).select("gal_id", "cam_r").toPandas().set_index("gal_id").cam_r.sort_index()
     direct = queries.exact_fluxes(spark, sf0001).filter("band = 'cam_r'").toPandas().set_index("gal_id").flux.astype(float).sort_index()
     assert np.allclose(stored, direct, rtol=1e-6, atol=0, equal_nan=True)
+
+
+def test_one_lookup_serves_all_grids():
+    rng, shape = np.random.default_rng(4), (3, 1, 4, 5)
+    axes, grids = [np.sort(rng.random(n)) for n in shape], rng.random((60, 2))
+    grids[7, 1] = np.nan
+    coords = [rng.uniform(-0.5, 1.5, 3000) for _ in shape]
+    coords[0][5] = np.nan
+    found = multilinear(grids, axes, coords)
+    assert found.shape == (2, 3000) and np.isnan(found[:, 5]).all()
+    # An axis of one node has the same value everywhere.
+    wide = [a if len(a) > 1 else np.array([0.0, 1.0]) for a in axes]
+    for k in range(0, 3000, 211):
+        for g in range(2):
+            nodes = grids[:, g].reshape(shape).repeat(2, axis=1)
+            want = interpolate({i: nodes[i] for i in np.ndindex(nodes.shape)}, wide, [c[k] for c in coords])
+            np.testing.assert_allclose(found[g, k], want, rtol=1e-9, atol=1e-12)
+
+
+def test_intergalactic_factors_of_all_bands_are_one_column(spark, sf0001):
+    igm = queries.context(spark, sf0001).setup().igm
+    rows = with_igm(spark.createDataFrame([(0.5,), (99.0,), (None,)], "z double"), F.col("z"), igm)
+    assert rows.columns == ["z", "_igm"]
+    found = {r.z: r["_igm"] for r in rows.collect()}
+    assert len(found[0.5]) == len(found[99.0]) == len(igm.bands)
+    assert found[None] is None or set(found[None]) == {None}
