@@ -127,3 +127,9 @@ def test_exponentials_by_nodes_equal_those_computed_one_by_one(low, high, by_nod
     some.rows(factors, out)
     assert (some.nodes is not None) == by_nodes
     np.testing.assert_allclose(out, np.exp(np.outer(factors, logs)), rtol=1e-13)
+
+
+def test_routes_are_compared_without_milky_way_dust(spark, sf0001):
+    plan = queries.route_difference(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    terms = [line for line in plan.splitlines() if "EvalPython" in line and "terms(" in line]
+    assert terms and not any("mw_ebv" in line.split("terms(")[1].split(")")[0] for line in terms)
